@@ -19,7 +19,11 @@ from jobscope.operators import lineage as L
 from jobscope.operators import raw_tables as R
 from jobscope.operators.graph import job_call_levels as _job_call_levels
 from jobscope.operators.raw_tables import RAW_TABLES, finalize
-from jobscope.operators.tables import delete_by_keys, keep_last
+from jobscope.operators.tables import TableStore, delete_by_keys, keep_last
+from jobscope.plans.lineage_jobs import flat_lineage_job, xml_lineage_job
+from jobscope.plans.raw_stage import load_raw_tables, run_summary
+from jobscope.session import work_dir
+from jobscope.sources.exports import export_csv, read_csv_export
 from jobscope.plans.snapshot import Snapshot, last_load_date as _last_load_date, snapshot
 from jobscope.sources import landings
 from jobscope.sources.csv_cells import csv_cells
@@ -397,3 +401,34 @@ def xml_unused_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def xml_input_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.input_counts(xml_map_inputs(spark, data_dir))
+
+
+def tmap_lineage_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole flat-mapper lineage job: writes its tables, returns all edge kinds as one list."""
+    store = TableStore(spark, work_dir(spark, "tmap-lineage"))
+    return flat_lineage_job(*_flat(spark, data_dir), store)
+
+
+def xml_lineage_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole XML-mapper lineage job: writes its tables, returns all edge kinds as one list."""
+    store = TableStore(spark, work_dir(spark, "xml-lineage"))
+    return xml_lineage_job(*_xml(spark, data_dir), store)
+
+
+def raw_load_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole raw stage into a new table folder; one summary row per published table."""
+    store = TableStore(spark, work_dir(spark, "raw"))
+    return run_summary(spark, store, load_raw_tables(_snap(spark, data_dir), store))
+
+
+MAPPER_INPUT_EXPORT_COLUMNS = ["project", "job", "component", "flow", "column_name", "join_expr", "filter_expr", "inner_join"]
+
+
+def mapper_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write map_inputs and map_outputs as CSV; return the map_inputs export read back."""
+    root = work_dir(spark, "csv-export")
+    inputs = map_inputs(spark, data_dir)
+    export_csv(inputs, f"{root}/map_inputs")
+    export_csv(map_outputs(spark, data_dir), f"{root}/map_outputs")
+    back = read_csv_export(spark, f"{root}/map_inputs", inputs.schema)
+    return back.select(*MAPPER_INPUT_EXPORT_COLUMNS)
