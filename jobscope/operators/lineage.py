@@ -6,72 +6,86 @@ and string literals); in token mode the citation must be a whole name.
 
 Citations are found without pairing every pattern with every expression of
 a mapper.  Each '.' of an expression is an anchor: the text just before it
-is looked up among the mapper's flow names (by the lengths those names
-have), the text just after it among that flow's column names (by their
-lengths), and the candidates are joined to the real patterns on equality.
-The work grows with the number of dots times the distinct name lengths of
-the mapper, and every match is exact.
+is looked up among the mapper's flow names, the text just after it is cut at
+each length that the flow's column names have, and the candidates are
+joined to the real patterns on equality.  The scan over each expression is
+a small Arrow-batched step inside the tasks (``mapInPandas``); the work
+grows with the number of dots times the distinct name lengths of the
+mapper, and every match is exact.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import unicodedata
+from collections.abc import Iterator, Sequence
 from functools import reduce
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from jobscope.functions.text import WORD_CLASS, cites, has_text, newlines_to_spaces, non_empty
+from jobscope.functions.text import cites, has_text, newlines_to_spaces, non_empty
 
 K = ["project", "job", "component"]
 SUBSTRING = "substring"
 TOKEN = "token"
 
 
-def _dot_positions(text: Column) -> Column:
-    """0-based positions of every '.' in ``text``."""
-    parts = F.split(text, r"\.", -1)
-    init = F.struct(F.array().cast("array<int>").alias("pos"), F.lit(0).alias("cur"))
-
-    def step(acc: Column, part: Column) -> Column:
-        end = acc["cur"] + F.length(part)
-        return F.struct(F.concat(acc["pos"], F.array(end)).alias("pos"), (end + 1).alias("cur"))
-
-    return F.aggregate(F.slice(parts, 1, F.size(parts) - 1), init, step)["pos"]
-
-
 def _scope_names(patterns: DataFrame, scope: Sequence[str]) -> DataFrame:
-    """Per scope: distinct flow-name lengths and, per flow, distinct column-name lengths."""
+    """Per scope: its flow names and, per flow, the distinct lengths of its column names."""
     per_flow = patterns.groupBy(*scope, "_mf").agg(F.collect_set(F.length("_mc")).alias("_clens"))
     return per_flow.groupBy(*scope).agg(
-        F.collect_set(F.length("_mf")).alias("_flens"),
-        F.map_from_entries(F.collect_list(F.struct("_mf", "_clens"))).alias("_cmap"),
+        F.collect_list("_mf").alias("_flows"),
+        F.collect_list("_clens").alias("_clens"),
     )
 
 
-def _candidates(text: Column, flens: Column, cmap: Column) -> Column:
-    """(flow, column, whole-name flag) for every dot, flow length and column length."""
-    empty = F.array().cast("array<struct<flow:string,column:string,whole:boolean>>")
-    word_or_dot = f"[{WORD_CLASS}.]"
-    word = f"[{WORD_CLASS}]"
-
-    def per_dot(d: Column) -> Column:
-        def per_flow_len(lf: Column) -> Column:
-            start = d - lf + 1
-            flow = F.substring(text, start, lf)
-            clens = F.coalesce(F.try_element_at(cmap, flow), F.array().cast("array<int>"))
-            before_ok = (start <= 1) | ~F.substring(text, start - 1, F.lit(1)).rlike(word_or_dot)
+def _is_word(ch: str) -> bool:
+    cat = unicodedata.category(ch)
+    return ch == "_" or cat[0] == "L" or cat == "Nd"
 
-            def per_col_len(lc: Column) -> Column:
-                col = F.substring(text, d + 2, lc)
-                after_ok = ~F.substring(text, d + 2 + lc, F.lit(1)).rlike(word)
-                return F.struct(flow.alias("flow"), col.alias("column"), (before_ok & after_ok).alias("whole"))
 
-            return F.when(d >= lf, F.transform(clens, per_col_len)).otherwise(empty)
+def _scan_batches(batches: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[pd.DataFrame]:
+    """Candidate citations of each text row: one per '.', known flow name and known column length.
 
-        return F.flatten(F.transform(flens, per_flow_len))
-
-    return F.flatten(F.transform(_dot_positions(text), per_dot))
+    A candidate is (flow, column) read around one '.'; ``_whole`` tells that
+    the occurrence is a whole name (no word character or '.' before it, no
+    word character after it).  The equi-join that follows keeps only real
+    patterns.
+    """
+    for pdf in batches:
+        out: dict[str, list] = {k: [] for k in [*keys, "_mf", "_mc", "_whole"]}
+        for row in pdf.itertuples(index=False):
+            text, flows, clens = row[-3], row[-2], row[-1]
+            lens = {f: sorted({int(n) for n in ls}) for f, ls in zip(flows, clens)}
+            flow_lens = sorted({len(f) for f in lens})
+            d = text.find(".")
+            while d >= 0:
+                for lf in flow_lens:
+                    if lf > d:
+                        break
+                    flow = text[d - lf : d]
+                    col_lens = lens.get(flow)
+                    if not col_lens:
+                        continue
+                    prev = text[d - lf - 1] if d - lf > 0 else ""
+                    before_ok = not prev or not (prev == "." or _is_word(prev))
+                    for lc in col_lens:
+                        end = d + 1 + lc
+                        if end > len(text):
+                            break
+                        after_ok = end == len(text) or not _is_word(text[end])
+                        for k, v in zip(keys, row):
+                            out[k].append(v)
+                        out["_mf"].append(flow)
+                        out["_mc"].append(text[d + 1 : end])
+                        out["_whole"].append(before_ok and after_ok)
+                d = text.find(".", d + 1)
+        if out["_mf"]:
+            frame = {k: pd.Series(v, dtype=object) for k, v in out.items() if k != "_whole"}
+            frame["_whole"] = pd.Series(out["_whole"], dtype=bool)
+            yield pd.DataFrame(frame, columns=[*keys, "_mf", "_mc", "_whole"])
 
 
 def cite_matches(
@@ -90,15 +104,20 @@ def cite_matches(
     null flow or column are never cited.
     """
     scope = list(scope)
+    keys = list(text_keys)
+    if mode not in (SUBSTRING, TOKEN):
+        raise ValueError(f"unknown citation mode: {mode!r}")
     pats = patterns.select(*scope, F.col(flow).alias("_mf"), F.col(column).alias("_mc")).dropna(subset=["_mf", "_mc"]).distinct()
-    t = texts.select(*text_keys, F.col(text_col).alias("_t")).filter(F.col("_t").contains("."))
-    t = t.join(_scope_names(pats, scope), scope)
-    c = t.select(*text_keys, F.explode(_candidates(F.col("_t"), F.col("_flens"), F.col("_cmap"))).alias("m"))
+    t = texts.select(*keys, F.col(text_col).alias("_t")).filter(F.col("_t").contains("."))
+    t = t.join(_scope_names(pats, scope), scope).select(*keys, "_t", "_flows", "_clens")
+    schema = T.StructType(
+        [t.schema[k] for k in keys]
+        + [T.StructField("_mf", T.StringType()), T.StructField("_mc", T.StringType()), T.StructField("_whole", T.BooleanType())]
+    )
+    c = t.mapInPandas(lambda it: _scan_batches(it, keys), schema)
     if mode == TOKEN:
-        c = c.filter("m.whole")
-    elif mode != SUBSTRING:
-        raise ValueError(f"unknown citation mode: {mode!r}")
-    c = c.select(*text_keys, F.col("m.flow").alias("_mf"), F.col("m.column").alias("_mc")).distinct()
+        c = c.filter("_whole")
+    c = c.select(*keys, "_mf", "_mc").distinct()
     return c.join(pats, scope + ["_mf", "_mc"], "left_semi")
 
 

@@ -98,7 +98,7 @@ def invalid_parameter_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def component_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
     s = _snap(spark, data_dir)
-    return _final("component_parameters", R.component_parameters(s.jobs, s.run_ts))
+    return s.shared("component_parameters", lambda: _final("component_parameters", R.component_parameters(s.jobs, s.run_ts)))
 
 
 def components(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,7 +108,7 @@ def components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def job_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
     s = _snap(spark, data_dir)
-    return _final("job_parameters", R.job_parameters(s.jobs, s.run_ts))
+    return s.shared("job_parameters", lambda: _final("job_parameters", R.job_parameters(s.jobs, s.run_ts)))
 
 
 def job_parameter_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,32 +118,32 @@ def job_parameter_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def component_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     s = _snap(spark, data_dir)
-    return _final("component_schemas", R.component_schemas(s.jobs, s.run_ts))
+    return s.shared("component_schemas", lambda: _final("component_schemas", R.component_schemas(s.jobs, s.run_ts)))
 
 
 def map_variables(spark: SparkSession, data_dir: str) -> DataFrame:
     s = _snap(spark, data_dir)
-    return _final("map_variables", R.map_variables(s.jobs, s.run_ts))
+    return s.shared("map_variables", lambda: _final("map_variables", R.map_variables(s.jobs, s.run_ts)))
 
 
 def xml_map_variables(spark: SparkSession, data_dir: str) -> DataFrame:
     s = _snap(spark, data_dir)
-    return _final("xml_map_variables", R.xml_map_variables(s.jobs, s.run_ts))
+    return s.shared("xml_map_variables", lambda: _final("xml_map_variables", R.xml_map_variables(s.jobs, s.run_ts)))
 
 
 def map_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
     s = _snap(spark, data_dir)
-    return _final("map_outputs", R.map_outputs(s.jobs, s.run_ts))
+    return s.shared("map_outputs", lambda: _final("map_outputs", R.map_outputs(s.jobs, s.run_ts)))
 
 
 def map_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     s = _snap(spark, data_dir)
-    return _final("map_inputs", R.map_inputs(s.jobs, s.run_ts))
+    return s.shared("map_inputs", lambda: _final("map_inputs", R.map_inputs(s.jobs, s.run_ts)))
 
 
 def xml_map_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     s = _snap(spark, data_dir)
-    return _final("xml_map_inputs", R.xml_map_inputs(s.jobs, s.run_ts))
+    return s.shared("xml_map_inputs", lambda: _final("xml_map_inputs", R.xml_map_inputs(s.jobs, s.run_ts)))
 
 
 def xml_map_inputs_nested(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,12 +153,12 @@ def xml_map_inputs_nested(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def xml_map_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
     s = _snap(spark, data_dir)
-    return _final("xml_map_outputs", R.xml_map_outputs(s.jobs, s.run_ts))
+    return s.shared("xml_map_outputs", lambda: _final("xml_map_outputs", R.xml_map_outputs(s.jobs, s.run_ts)))
 
 
 def connections(spark: SparkSession, data_dir: str) -> DataFrame:
     s = _snap(spark, data_dir)
-    return _final("connections", R.connections(s.jobs, s.run_ts))
+    return s.shared("connections", lambda: _final("connections", R.connections(s.jobs, s.run_ts)))
 
 
 def job_runtime_settings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -176,7 +176,7 @@ def library_imports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def table_parameter_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     s = _snap(spark, data_dir)
-    return _final("table_parameter_cells", R.table_parameter_cells(s.jobs, s.run_ts))
+    return s.shared("table_parameter_cells", lambda: _final("table_parameter_cells", R.table_parameter_cells(s.jobs, s.run_ts)))
 
 
 def child_job_calls(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ without re-parsing and without another shuffle for per-job work.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from jobscope.functions.versions import NUMERIC
 from jobscope.operators.versions import latest_version
 from jobscope.schemas import DEFAULT_TREE_DEPTH
-from jobscope.session import materialize
+from jobscope.session import cache, materialize
 from jobscope.sources import landings
 from jobscope.sources.xml_documents import (
     parse_context_documents,
@@ -52,6 +53,7 @@ class Snapshot:
         version_order: str = NUMERIC,
         tree_depth: int = DEFAULT_TREE_DEPTH,
         partitions: int | None = None,
+        tables: dict[str, DataFrame] | None = None,
     ):
         self.spark = spark
         self.data_dir = data_dir
@@ -59,10 +61,20 @@ class Snapshot:
         self.version_order = version_order
         self.tree_depth = tree_depth
         self.partitions = partitions
+        self.overrides = dict(tables or {})
+        self._shared: dict[str, DataFrame] = {}
 
     def table(self, name: str) -> DataFrame:
+        if name in self.overrides:
+            return self.overrides[name]
         return landings.read_table(self.spark, self.data_dir, name)
 
+    def shared(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        """A derived table that several analyses read: built once, kept in memory and on disk."""
+        if name not in self._shared:
+            self._shared[name] = cache(build())
+        return self._shared[name]
+
     @cached_property
     def run_ts_value(self) -> dt.datetime | None:
         """The run stamp: the given one, else the latest recorded execution date."""
@@ -159,6 +171,8 @@ _SNAPSHOTS: dict[tuple, Snapshot] = {}
 def snapshot(spark: SparkSession, data_dir: str, **options) -> Snapshot:
     """The snapshot of ``data_dir`` for this Spark application (parsed once, then reused)."""
     key = (spark.sparkContext.applicationId, data_dir.rstrip("/"), tuple(sorted(options.items())))
+    if "tables" in options:
+        return Snapshot(spark, data_dir, **options)
     snap = _SNAPSHOTS.get(key)
     if snap is None:
         snap = Snapshot(spark, data_dir, **options)
