@@ -16,17 +16,23 @@ mapper, and every match is exact.
 
 from __future__ import annotations
 
+import sys
 import unicodedata
 from collections.abc import Iterator, Sequence
 from functools import reduce
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from jobscope.functions.text import cites, has_text, newlines_to_spaces, non_empty
 
+# The expression scan runs in Python workers; shipping this module's functions
+# by value lets executors run it without the package installed on them.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 K = ["project", "job", "component"]
 SUBSTRING = "substring"
 TOKEN = "token"

@@ -24,6 +24,7 @@ from jobscope.plans.lineage_jobs import flat_lineage_job, xml_lineage_job
 from jobscope.plans.raw_stage import load_raw_tables, run_summary
 from jobscope.session import work_dir
 from jobscope.sources.exports import export_csv, read_csv_export
+from jobscope.streaming.captures import latest_versions_from_state, rejected_from_state, track_paths
 from jobscope.plans.snapshot import Snapshot, last_load_date as _last_load_date, snapshot
 from jobscope.sources import landings
 from jobscope.sources.csv_cells import csv_cells
@@ -432,3 +433,15 @@ def mapper_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     export_csv(map_outputs(spark, data_dir), f"{root}/map_outputs")
     back = read_csv_export(spark, f"{root}/map_inputs", inputs.schema)
     return back.select(*MAPPER_INPUT_EXPORT_COLUMNS)
+
+
+def stream_latest_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest version of each job, kept current by streaming the job file captures."""
+    store = track_paths(spark, data_dir, {"job_items": landings.JOB}, work_dir(spark, "stream-latest"))
+    return latest_versions_from_state(spark, store)
+
+
+def stream_rejected_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantine of bad artifact files, kept current by streaming all four landings."""
+    store = track_paths(spark, data_dir, landings.LANDING_TABLES, work_dir(spark, "stream-rejected"))
+    return rejected_from_state(spark, store)

@@ -38,9 +38,10 @@ COMPONENT_LEVEL = (
 PARAMETER_LEVEL = ("component_parameters", "child_job_calls")
 
 
-def job_table_builders(s: Snapshot) -> dict[str, Callable[[], DataFrame]]:
-    """Fresh rows of every raw table built from the latest job documents."""
-    jobs, ts = s.jobs, s.run_ts
+def job_table_builders(s: Snapshot, jobs: DataFrame | None = None) -> dict[str, Callable[[], DataFrame]]:
+    """Fresh rows of every raw table built from job documents (all latest ones by default)."""
+    jobs = s.jobs if jobs is None else jobs
+    ts = s.run_ts
     return {
         "component_parameters": lambda: R.component_parameters(jobs, ts),
         "components": lambda: R.components(jobs, ts),
@@ -57,11 +58,30 @@ def job_table_builders(s: Snapshot) -> dict[str, Callable[[], DataFrame]]:
         "job_routines": lambda: R.job_routines(jobs, ts),
         "table_parameter_cells": lambda: R.table_parameter_cells(jobs, ts),
         "subjobs": lambda: R.subjobs(jobs, ts),
-        "screenshots": lambda: A.screenshots(s.screenshot_sets, ts),
+    }
+
+
+def artifact_table_builders(s: Snapshot) -> dict[str, Callable[[], DataFrame]]:
+    """Fresh rows of the job-keyed raw tables built from documentation and screenshot files."""
+    return {
+        "screenshots": lambda: A.screenshots(s.screenshot_sets, s.run_ts),
         "job_docs": lambda: A.job_docs(s.properties("job_properties")),
     }
 
 
+def derived_tables(out: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Fresh rows of the tables derived from other raw tables."""
+    params = out["component_parameters"]
+    return {
+        "job_runtime_settings": R.job_runtime_settings(out["job_parameters"]),
+        "library_imports": R.library_imports(params),
+        "child_job_calls": R.child_job_calls(params),
+        "joblet_uses": R.joblet_uses(params),
+        "data_access_parameters": R.data_access_parameters(params),
+        "business_columns": R.business_columns(out["component_schemas"]),
+    }
+
+
 def load_raw_tables(s: Snapshot, store: TableStore) -> dict[str, DataFrame]:
     """Run one load of every raw table into ``store``; returns the published tables."""
     catalog = s.table("job_catalog")
@@ -77,15 +97,10 @@ def load_raw_tables(s: Snapshot, store: TableStore) -> dict[str, DataFrame]:
         out[name] = store.write(name, state)
         return out[name]
 
-    for name, build in job_table_builders(s).items():
+    for name, build in {**job_table_builders(s), **artifact_table_builders(s)}.items():
         publish(name, build())
-    params = out["component_parameters"]
-    publish("job_runtime_settings", R.job_runtime_settings(out["job_parameters"]))
-    publish("library_imports", R.library_imports(params))
-    publish("child_job_calls", R.child_job_calls(params))
-    publish("joblet_uses", R.joblet_uses(params))
-    publish("data_access_parameters", R.data_access_parameters(params))
-    publish("business_columns", R.business_columns(out["component_schemas"]))
+    for name, fresh in derived_tables(out).items():
+        publish(name, fresh)
 
     groups = s.table("context_group_catalog").select("project", F.col("context_group").alias("job"))
     ctx = keep_last(A.context_variables(s.contexts, s.run_ts), ["project", "job", "environment", "name"])

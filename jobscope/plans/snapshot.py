@@ -89,28 +89,38 @@ class Snapshot:
     # -- files -------------------------------------------------------------
 
     def landed(self, table: str, kind: str | Column) -> DataFrame:
-        """Latest captures of one landing table, classified, with reject reasons."""
+        """Latest captures of one landing table, classified, with reject reasons (content included)."""
         return landings.classify(landings.latest_captures(self.table(table)), kind)
 
+    def file_status(self, table: str) -> DataFrame:
+        """Classified latest captures of one landing table, without content; computed once."""
+        kind = landings.LANDING_TABLES[table]
+        kind_col = landings.property_kind(F.col("path")) if kind is None else kind
+        def build() -> DataFrame:
+            files = self.landed(table, kind_col)
+            return files.withColumn("length", F.when(F.col("content").isNotNull(), F.col("length"))).drop("content")
+
+        return self.shared(f"files:{table}", build)
+
     @cached_property
     def files(self) -> DataFrame:
         """Every landed artifact file once (all four landings)."""
-        return (
-            self.landed("job_items", landings.JOB)
-            .unionByName(self.landed("context_items", landings.CONTEXT))
-            .unionByName(self.landed("property_files", landings.property_kind(F.col("path"))))
-            .unionByName(self.landed("screenshot_files", landings.SCREENSHOT))
-        )
+        parts = [self.file_status(t) for t in landings.LANDING_TABLES]
+        return parts[0].unionByName(parts[1]).unionByName(parts[2]).unionByName(parts[3])
 
     def _latest(self, files: DataFrame, order: str | None = None) -> DataFrame:
         good = files.filter(F.col("reason").isNull())
-        latest = latest_version(good, ["project", "name"], order=order or self.version_order)
-        return latest
+        return latest_version(good, ["project", "name"], order=order or self.version_order)
 
     def latest_job_versions(self, order: str | None = None) -> DataFrame:
         """project, job, version, path, versions: the highest loadable version of each job."""
-        latest = self._latest(self.landed("job_items", landings.JOB), order)
-        return latest.select("project", F.col("name").alias("job"), "version", "path", "versions")
+        order = order or self.version_order
+
+        def build() -> DataFrame:
+            latest = self._latest(self.file_status("job_items"), order)
+            return latest.select("project", F.col("name").alias("job"), "version", "path", "versions")
+
+        return self.shared(f"latest_jobs:{order}", build)
 
     # -- parsed job documents ------------------------------------------------
 
@@ -122,13 +132,11 @@ class Snapshot:
         mapper trees are deeper than the unrolled schema triggers a parse of
         the corpus with a deeper schema, so no tree node is ever dropped.
         """
-        files = self.landed("job_items", landings.JOB)
         latest = self.latest_job_versions()
-        picked = files.join(latest.select("path"), "path", "left_semi")
+        content = landings.latest_captures(self.table("job_items")).select("path", "content")
+        picked = latest.join(content, "path")
         n = self.partitions or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        picked = picked.select(
-            "project", F.col("name").alias("job"), "version", "path", "content"
-        ).repartition(n, "project", "job")
+        picked = picked.select("project", "job", "version", "path", "content").repartition(n, "project", "job")
         depth = self.tree_depth
         while True:
             docs = materialize(parse_job_documents(picked, depth=depth).drop("content"))
@@ -138,30 +146,32 @@ class Snapshot:
 
     # -- other artifacts -----------------------------------------------------
 
-    def _latest_parsed(self, table: str, kind: str | Column, kinds: tuple[str, ...] | None = None) -> DataFrame:
-        files = self.landed(table, kind)
+    def _latest_parsed(self, table: str, kinds: tuple[str, ...] | None = None) -> DataFrame:
+        """Latest loadable file per (project, name) of one landing, with its content."""
+        files = self.file_status(table)
         if kinds:
             files = files.filter(F.col("kind").isin(*kinds))
-        latest = self._latest(files)
-        return files.join(latest.select("path", "versions"), "path", "inner")
+        latest = self._latest(files).select("path", "project", "name", "version", "versions")
+        content = landings.latest_captures(self.table(table)).select("path", "content")
+        return latest.join(content, "path")
 
     @cached_property
     def contexts(self) -> DataFrame:
         """Latest file of each (project, context group) with ``environments``."""
-        files = self._latest_parsed("context_items", landings.CONTEXT)
+        files = self._latest_parsed("context_items")
         return parse_context_documents(files).select(
             "project", F.col("name").alias("context_group"), "version", "path", "environments"
         )
 
     def properties(self, kind: str) -> DataFrame:
         """Latest documentation file per (project, name) of one kind, with ``properties``."""
-        files = self._latest_parsed("property_files", landings.property_kind(F.col("path")), (kind,))
+        files = self._latest_parsed("property_files", (kind,))
         return parse_property_documents(files).select("project", "name", "version", "path", "properties")
 
     @cached_property
     def screenshot_sets(self) -> DataFrame:
         """Latest screenshot file per (project, job), with ``images``."""
-        files = self._latest_parsed("screenshot_files", landings.SCREENSHOT)
+        files = self._latest_parsed("screenshot_files")
         return parse_screenshot_documents(files).select("project", F.col("name").alias("job"), "version", "path", "images")
 
 

@@ -138,7 +138,9 @@ def artifact_inventory(files: DataFrame) -> DataFrame:
         "version",
         F.col("captures").cast("bigint").alias("captures"),
         "last_captured_ts",
-        F.when(F.col("content").isNotNull(), F.col("length")).cast("bigint").alias("length"),
+        (F.when(F.col("content").isNotNull(), F.col("length")) if "content" in files.columns else F.col("length"))
+        .cast("bigint")
+        .alias("length"),
     )
 
 

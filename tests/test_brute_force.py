@@ -22,7 +22,7 @@ def _read(d, name):
 
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
 def case(request, data_root):
-    d = landing_dir(data_root, request.param) if request.param != "odd" else landing_dir(os.path.dirname(data_root.rstrip("/")) if not os.path.isdir(os.path.join(data_root, "odd")) else data_root, "odd")
+    d = landing_dir(data_root, request.param)
     jobs = B.latest_jobs(_read(d, "job_items"))
     run_ts = _read(d, "load_dates")["lastexecutiondate"].max()
     run_ts = None if pd.isna(run_ts) else run_ts.to_pydatetime()
