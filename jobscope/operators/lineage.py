@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from jobscope.functions.text import cites, has_text, newlines_to_spaces, non_empty
+from jobscope.functions.text import has_text, newlines_to_spaces, non_empty
 
 # The expression scan runs in Python workers; shipping this module's functions
 # by value lets executors run it without the package installed on them.
@@ -94,46 +94,41 @@ def _scan_batches(batches: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[
             yield pd.DataFrame(frame, columns=[*keys, "_mf", "_mc", "_whole"])
 
 
-def cite_matches(
-    texts: DataFrame,
-    text_keys: Sequence[str],
-    text_col: str,
-    patterns: DataFrame,
-    flow: str = "flow",
-    column: str = "column_name",
-    scope: Sequence[str] = K,
-    mode: str = SUBSTRING,
-) -> DataFrame:
-    """Distinct (``text_keys``, ``_mf``, ``_mc``): pattern (flow, column) of the same scope cited by the text.
-
-    ``text_keys`` identify a text row and include ``scope``; patterns with a
-    null flow or column are never cited.
+TEXT_KEYS = K + ["src", "k1", "k2"]
+
+
+def citations(texts: DataFrame, patterns: DataFrame) -> DataFrame:
+    """Every (text, pattern) of the same mapper where the text contains ``flow + '.' + column``.
+
+    ``texts``: K, ``src`` (which kind of text), ``k1``, ``k2`` (the text's
+    own key) and ``_t``.  ``patterns``: K, ``fam`` (pattern family), ``_mf``,
+    ``_mc``.  Returns K, src, k1, k2, fam, _mf, _mc and ``whole`` (some
+    occurrence is a whole name).  Patterns with a null part are never cited.
     """
-    scope = list(scope)
-    keys = list(text_keys)
-    if mode not in (SUBSTRING, TOKEN):
-        raise ValueError(f"unknown citation mode: {mode!r}")
-    pats = patterns.select(*scope, F.col(flow).alias("_mf"), F.col(column).alias("_mc")).dropna(subset=["_mf", "_mc"]).distinct()
-    t = texts.select(*keys, F.col(text_col).alias("_t")).filter(F.col("_t").contains("."))
-    t = t.join(_scope_names(pats, scope), scope).select(*keys, "_t", "_flows", "_clens")
+    pats = patterns.select(*K, "fam", "_mf", "_mc").dropna(subset=["_mf", "_mc"]).distinct()
+    names = _scope_names(pats.select(*K, "_mf", "_mc").distinct(), K)
+    t = texts.select(*TEXT_KEYS, "_t").filter(F.col("_t").contains("."))
+    t = t.join(names, K).select(*TEXT_KEYS, "_t", "_flows", "_clens")
     schema = T.StructType(
-        [t.schema[k] for k in keys]
+        [t.schema[k] for k in TEXT_KEYS]
         + [T.StructField("_mf", T.StringType()), T.StructField("_mc", T.StringType()), T.StructField("_whole", T.BooleanType())]
     )
-    c = t.mapInPandas(lambda it: _scan_batches(it, keys), schema)
-    if mode == TOKEN:
-        c = c.filter("_whole")
-    c = c.select(*keys, "_mf", "_mc").distinct()
-    return c.join(pats, scope + ["_mf", "_mc"], "left_semi")
+    c = t.mapInPandas(lambda it: _scan_batches(it, TEXT_KEYS), schema)
+    c = c.groupBy(*TEXT_KEYS, "_mf", "_mc").agg(F.max("_whole").alias("whole"))
+    return c.join(pats, K + ["_mf", "_mc"])
+
 
+def _by(cits: DataFrame, src: str, mode: str, fam: str = "input") -> DataFrame:
+    if mode not in (SUBSTRING, TOKEN):
+        raise ValueError(f"unknown citation mode: {mode!r}")
+    c = cits.filter((F.col("src") == src) & (F.col("fam") == fam))
+    c = c.filter("whole") if mode == TOKEN else c
+    return c.select(*[F.col(k).alias(f"_c_{k}") for k in K], "k1", "k2", "_mf", "_mc")
 
-def _self_cited(rows: DataFrame, keys: Sequence[str], text_col: str, mode: str) -> DataFrame:
-    """Rows whose own ``text_col`` cites their own (flow, column_name)."""
-    if mode == SUBSTRING:
-        return rows.filter(cites(F.col(text_col), F.col("flow"), F.col("column_name")))
-    m = cite_matches(rows, keys, text_col, rows, mode=mode)
-    m = m.filter((F.col("_mf") == F.col("flow")) & (F.col("_mc") == F.col("column_name"))).select(*keys)
-    return rows.join(m, list(keys), "left_semi")
+
+def _on(left: DataFrame, pairs: dict[str, str]) -> Column:
+    """Null-safe equality of left columns with citation columns (``{left: citation}``)."""
+    return reduce(lambda a, b: a & b, [left[lc].eqNullSafe(F.col(cc)) for lc, cc in pairs.items()])
 
 
 def output_filters(outputs: DataFrame, extra: Sequence[str] = ("reject", "reject_inner_join")) -> DataFrame:
@@ -144,118 +139,157 @@ def output_filters(outputs: DataFrame, extra: Sequence[str] = ("reject", "reject
     )
 
 
-# -- flat mappers ---------------------------------------------------------------
-
-
-def input_to_output(inputs: DataFrame, outputs: DataFrame, mode: str = SUBSTRING) -> DataFrame:
-    """Input columns cited by output column expressions."""
-    outs = outputs.select(*K, "output", F.col("column_name").alias("output_column"), "expression", "reject", "reject_inner_join")
-    m = cite_matches(outs.filter(non_empty("expression")), K + ["output", "output_column"], "expression", inputs, mode=mode)
-    return m.join(outs, K + ["output", "output_column"]).select(
-        *K,
-        F.col("_mf").alias("flow"),
-        F.col("_mc").alias("column_name"),
-        newlines_to_spaces("expression").alias("expression"),
-        "output",
-        "output_column",
-        "reject",
-        "reject_inner_join",
-    )
-
+def _text(df: DataFrame, src: str, k1: str | Column, k2: str | Column | None, text: str | Column) -> DataFrame:
+    def col(c: str | Column) -> Column:
+        return F.col(c) if isinstance(c, str) else c
 
-def input_to_output_filter(inputs: DataFrame, outputs: DataFrame, mode: str = SUBSTRING) -> DataFrame:
-    """Input columns cited by an output's filter, switched on or not."""
-    f = output_filters(outputs)
-    m = cite_matches(f, K + ["output"], "filter_expr", inputs, mode=mode)
-    return m.join(f, K + ["output"]).select(
+    return df.select(
         *K,
-        F.col("_mf").alias("flow"),
-        F.col("_mc").alias("column_name"),
-        newlines_to_spaces("filter_expr").alias("filter_expr"),
-        "output",
-        "reject",
-        "reject_inner_join",
+        F.lit(src).alias("src"),
+        col(k1).cast("string").alias("k1"),
+        (F.lit(None).cast("string") if k2 is None else col(k2).cast("string")).alias("k2"),
+        col(text).alias("_t"),
     )
 
 
-def input_to_join(inputs: DataFrame, mode: str = SUBSTRING) -> DataFrame:
-    """All pairs (x, y) of a mapper's join-key columns, with whether y's join expression cites x.
+def _pattern(df: DataFrame, fam: str, flow: str, column: str) -> DataFrame:
+    return df.select(*K, F.lit(fam).alias("fam"), F.col(flow).alias("_mf"), F.col(column).alias("_mc"))
 
-    x has a non-empty join expression and y one with a non-white-space
-    character; the pairs are the result itself, so both sides are limited to
-    join-key columns before the pairing.
-    """
-    x = inputs.filter(non_empty("join_expr")).select(*K, "flow", "column_name", "join_expr", "inner_join")
-    y = inputs.filter(has_text("join_expr")).select(
-        *K, F.col("flow").alias("join_flow"), F.col("column_name").alias("join_column"), F.col("join_expr").alias("_yexpr")
-    )
-    m = cite_matches(y, K + ["join_flow", "join_column"], "_yexpr", x, mode=mode).select(
-        *K, "join_flow", "join_column", F.col("_mf").alias("flow"), F.col("_mc").alias("column_name"), F.lit(True).alias("_hit")
-    )
-    pairs = x.join(y.drop("_yexpr"), K)
-    keys = K + ["flow", "column_name", "join_flow", "join_column"]
-    on = [pairs[c].eqNullSafe(m[c]) for c in keys]
-    joined = pairs.join(m, reduce(lambda a, b: a & b, on), "left")
-    return joined.select(
-        *[pairs[c] for c in K],
-        pairs["flow"],
-        pairs["column_name"],
-        newlines_to_spaces(pairs["join_expr"]).alias("join_expr"),
-        pairs["inner_join"],
-        F.coalesce(m["_hit"], F.lit(False)).alias("is_joined"),
-        pairs["join_flow"],
-        pairs["join_column"],
-    )
 
-
-def input_to_input_filter(inputs: DataFrame, mode: str = SUBSTRING) -> DataFrame:
-    """Input columns cited by their own flow's filter, switched on or not."""
-    rows = inputs.select(*K, "flow", "column_name", "filter_expr")
-    hit = _self_cited(rows, K + ["flow", "column_name"], "filter_expr", mode)
-    return hit.select(*K, "flow", "column_name", newlines_to_spaces("filter_expr").alias("filter_expr"))
-
-
-def input_to_variable(inputs: DataFrame, variables: DataFrame, mode: str = SUBSTRING) -> DataFrame:
-    """Input columns cited by mapper variables."""
-    v = variables.select(*K, "var_table", "var_name", "expression")
-    m = cite_matches(v, K + ["var_name"], "expression", inputs, mode=mode)
-    return m.join(v, K + ["var_name"]).select(
-        *K,
-        F.col("_mf").alias("flow"),
-        F.col("_mc").alias("column_name"),
-        newlines_to_spaces("expression").alias("expression"),
-        F.concat("var_table", F.lit("."), "var_name").alias("variable"),
-    )
-
-
-def variable_to_output(variables: DataFrame, outputs: DataFrame, mode: str = SUBSTRING) -> DataFrame:
-    """Mapper variables cited by output column expressions."""
-    outs = outputs.select(*K, "output", F.col("column_name").alias("output_column"), "expression", "reject", "reject_inner_join")
-    m = cite_matches(outs.filter(non_empty("expression")), K + ["output", "output_column"], "expression", variables,
-                     flow="var_table", column="var_name", mode=mode)
-    return m.join(outs, K + ["output", "output_column"]).select(
-        *K,
-        F.concat("_mf", F.lit("."), "_mc").alias("variable"),
-        "expression",
-        "output_column",
-        "output",
-        "reject",
-        "reject_inner_join",
-    )
+# -- flat mappers ---------------------------------------------------------------
 
 
-def variable_to_output_filter(variables: DataFrame, outputs: DataFrame, mode: str = SUBSTRING) -> DataFrame:
-    """Mapper variables cited by an output's filter, once per output."""
-    f = output_filters(outputs)
-    m = cite_matches(f, K + ["output"], "filter_expr", variables, flow="var_table", column="var_name", mode=mode)
-    return m.join(f, K + ["output"]).select(
-        *K,
-        F.concat("_mf", F.lit("."), "_mc").alias("variable"),
-        "filter_expr",
-        "output",
-        "reject",
-        "reject_inner_join",
+def flat_citations(inputs: DataFrame, outputs: DataFrame, variables: DataFrame) -> DataFrame:
+    """All citations inside flat mappers, found in one scan of every expression and filter."""
+    texts = reduce(
+        DataFrame.unionByName,
+        [
+            _text(outputs.filter(non_empty("expression")), "out_expr", "output", "column_name", "expression"),
+            _text(output_filters(outputs), "out_filter", "output", None, "filter_expr"),
+            _text(variables, "var_expr", "var_name", None, "expression"),
+            _text(inputs.filter(has_text("join_expr")), "in_join", "flow", "column_name", "join_expr"),
+            _text(inputs.select(*K, "flow", "filter_expr").distinct(), "in_filter", "flow", "filter_expr", "filter_expr"),
+        ],
     )
+    patterns = _pattern(inputs, "input", "flow", "column_name").unionByName(_pattern(variables, "var", "var_table", "var_name"))
+    return citations(texts, patterns)
+
+
+class FlatLineage:
+    """Lineage edges of flat mappers from one shared citation table."""
+
+    def __init__(self, inputs: DataFrame, outputs: DataFrame, variables: DataFrame, cits: DataFrame | None = None,
+                 mode: str = SUBSTRING):
+        self.inputs, self.outputs, self.variables, self.mode = inputs, outputs, variables, mode
+        self.cits = cits if cits is not None else flat_citations(inputs, outputs, variables)
+
+    def _outs(self) -> DataFrame:
+        return self.outputs.select(*K, "output", F.col("column_name").alias("output_column"), "expression", "reject",
+                                   "reject_inner_join")
+
+    def input_to_output(self) -> DataFrame:
+        """Input columns cited by output column expressions."""
+        c = _by(self.cits, "out_expr", self.mode)
+        o = self._outs()
+        j = o.join(c, _on(o, {**{k: f"_c_{k}" for k in K}, "output": "k1", "output_column": "k2"}))
+        return j.select(*[o[k] for k in K], F.col("_mf").alias("flow"), F.col("_mc").alias("column_name"),
+                        newlines_to_spaces(o["expression"]).alias("expression"), o["output"], o["output_column"],
+                        o["reject"], o["reject_inner_join"])
+
+    def input_to_output_filter(self) -> DataFrame:
+        """Input columns cited by an output's filter, switched on or not."""
+        c = _by(self.cits, "out_filter", self.mode)
+        f = output_filters(self.outputs)
+        j = f.join(c, _on(f, {**{k: f"_c_{k}" for k in K}, "output": "k1"}))
+        return j.select(*[f[k] for k in K], F.col("_mf").alias("flow"), F.col("_mc").alias("column_name"),
+                        newlines_to_spaces(f["filter_expr"]).alias("filter_expr"), f["output"], f["reject"],
+                        f["reject_inner_join"])
+
+    def input_to_join(self) -> DataFrame:
+        """All pairs (x, y) of a mapper's join-key columns, with whether y's join expression cites x.
+
+        x has a non-empty join expression and y one with a non-white-space
+        character; the pairs are the defined result, so both sides are
+        limited to join-key columns before the pairing.
+        """
+        x = self.inputs.filter(non_empty("join_expr")).select(*K, "flow", "column_name", "join_expr", "inner_join")
+        y = self.inputs.filter(has_text("join_expr")).select(*K, F.col("flow").alias("join_flow"),
+                                                             F.col("column_name").alias("join_column"))
+        hits = _by(self.cits, "in_join", self.mode).select(
+            *[F.col(f"_c_{k}").alias(f"_h_{k}") for k in K], "k1", "k2", "_mf", "_mc", F.lit(True).alias("_hit"))
+        pairs = x.join(y, K)
+        on = {**{k: f"_h_{k}" for k in K}, "join_flow": "k1", "join_column": "k2", "flow": "_mf", "column_name": "_mc"}
+        j = pairs.join(hits, _on(pairs, on), "left")
+        return j.select(*[pairs[k] for k in K], pairs["flow"], pairs["column_name"],
+                        newlines_to_spaces(pairs["join_expr"]).alias("join_expr"), pairs["inner_join"],
+                        F.coalesce(F.col("_hit"), F.lit(False)).alias("is_joined"), pairs["join_flow"], pairs["join_column"])
+
+    def input_to_input_filter(self) -> DataFrame:
+        """Input columns cited by their own flow's filter, switched on or not."""
+        c = _by(self.cits, "in_filter", self.mode).filter(F.col("_mf") == F.col("k1"))
+        i = self.inputs.select(*K, "flow", "column_name", "filter_expr")
+        j = i.join(c, _on(i, {**{k: f"_c_{k}" for k in K}, "flow": "k1", "column_name": "_mc", "filter_expr": "k2"}))
+        return j.select(*[i[k] for k in K], i["flow"], i["column_name"], newlines_to_spaces(i["filter_expr"]).alias("filter_expr"))
+
+    def input_to_variable(self) -> DataFrame:
+        """Input columns cited by mapper variables."""
+        c = _by(self.cits, "var_expr", self.mode)
+        v = self.variables.select(*K, "var_table", "var_name", "expression")
+        j = v.join(c, _on(v, {**{k: f"_c_{k}" for k in K}, "var_name": "k1"}))
+        return j.select(*[v[k] for k in K], F.col("_mf").alias("flow"), F.col("_mc").alias("column_name"),
+                        newlines_to_spaces(v["expression"]).alias("expression"),
+                        F.concat(v["var_table"], F.lit("."), v["var_name"]).alias("variable"))
+
+    def variable_to_output(self) -> DataFrame:
+        """Mapper variables cited by output column expressions."""
+        c = _by(self.cits, "out_expr", self.mode, fam="var")
+        o = self._outs()
+        j = o.join(c, _on(o, {**{k: f"_c_{k}" for k in K}, "output": "k1", "output_column": "k2"}))
+        return j.select(*[o[k] for k in K], F.concat(F.col("_mf"), F.lit("."), F.col("_mc")).alias("variable"),
+                        o["expression"], o["output_column"], o["output"], o["reject"], o["reject_inner_join"])
+
+    def variable_to_output_filter(self) -> DataFrame:
+        """Mapper variables cited by an output's filter, once per output."""
+        c = _by(self.cits, "out_filter", self.mode, fam="var")
+        f = output_filters(self.outputs)
+        j = f.join(c, _on(f, {**{k: f"_c_{k}" for k in K}, "output": "k1"}))
+        return j.select(*[f[k] for k in K], F.concat(F.col("_mf"), F.lit("."), F.col("_mc")).alias("variable"),
+                        f["filter_expr"], f["output"], f["reject"], f["reject_inner_join"])
+
+    def edge_tables(self) -> dict[str, DataFrame]:
+        return {
+            "input_to_output": self.input_to_output(),
+            "input_to_output_filter": self.input_to_output_filter(),
+            "input_to_join": self.input_to_join(),
+            "input_to_input_filter": self.input_to_input_filter(),
+            "input_to_variable": self.input_to_variable(),
+            "variable_to_output": self.variable_to_output(),
+            "variable_to_output_filter": self.variable_to_output_filter(),
+        }
+
+    def used(self) -> DataFrame:
+        """Distinct input keys used by an output, a filter, a join (as x) or a variable."""
+        parts = [
+            self.input_to_output(), self.input_to_output_filter(), self.input_to_join(),
+            self.input_to_input_filter(), self.input_to_variable(),
+        ]
+        return reduce(DataFrame.unionByName, [p.select(*INPUT_KEY) for p in parts]).distinct()
+
+    def unused_columns(self, count_join_refs: bool = False) -> DataFrame:
+        """Distinct input columns that no output, filter, join or variable of the mapper uses.
+
+        ``count_join_refs`` also counts a column cited by another input's
+        join expression (the source of a lookup key) as used.
+        """
+        unused = _anti(self.inputs.select(*INPUT_KEY).distinct(), self.used(), INPUT_KEY)
+        if count_join_refs:
+            refs = _by(self.cits, "in_join", SUBSTRING).select(
+                *[F.col(f"_c_{k}").alias(k) for k in K], F.col("_mf").alias("flow"), F.col("_mc").alias("column_name"))
+            unused = _anti(unused, refs, INPUT_KEY)
+        return unused
+
+    def input_counts(self) -> DataFrame:
+        return input_counts(self.inputs)
 
 
 INPUT_KEY = K + ["flow", "column_name"]
@@ -266,40 +300,6 @@ def _anti(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> DataFrame:
     return left.join(r, reduce(lambda a, b: a & b, [left[c].eqNullSafe(r[c]) for c in cols]), "left_anti")
 
 
-def used_input_columns(inputs: DataFrame, outputs: DataFrame, variables: DataFrame, mode: str = SUBSTRING) -> DataFrame:
-    """Distinct input keys used by an output, a filter, a join (as x) or a variable."""
-    parts = [
-        input_to_output(inputs, outputs, mode).select(*INPUT_KEY),
-        input_to_output_filter(inputs, outputs, mode).select(*INPUT_KEY),
-        input_to_join(inputs, mode).select(*INPUT_KEY),
-        input_to_input_filter(inputs, mode).select(*INPUT_KEY),
-        input_to_variable(inputs, variables, mode).select(*INPUT_KEY),
-    ]
-    return reduce(DataFrame.unionByName, parts).distinct()
-
-
-def unused_columns(
-    inputs: DataFrame,
-    outputs: DataFrame,
-    variables: DataFrame,
-    mode: str = SUBSTRING,
-    count_join_refs: bool = False,
-) -> DataFrame:
-    """Distinct input columns that no output, filter, join or variable of the mapper uses.
-
-    ``count_join_refs`` also counts a column cited by another input's join
-    expression (the source of a lookup key) as used.
-    """
-    keys = inputs.select(*INPUT_KEY).distinct()
-    unused = _anti(keys, used_input_columns(inputs, outputs, variables, mode), INPUT_KEY)
-    if count_join_refs:
-        y = inputs.filter(F.col("join_expr").isNotNull()).select(*K, "flow", "column_name", F.col("join_expr").alias("_yexpr"))
-        refs = cite_matches(y, K + ["flow", "column_name"], "_yexpr", inputs, mode=mode)
-        refs = refs.select(*K, F.col("_mf").alias("flow"), F.col("_mc").alias("column_name"))
-        unused = _anti(unused, refs, INPUT_KEY)
-    return unused
-
-
 def input_counts(inputs: DataFrame) -> DataFrame:
     """Distinct non-null flows per mapper."""
     return inputs.groupBy(*K).agg(F.count_distinct("flow").cast("bigint").alias("nb_input"))
@@ -319,19 +319,6 @@ def _edge(df: DataFrame, kind: str, source: Column, target: Column, expression:
                      F.col(expression).alias("expression"))
 
 
-def flat_edge_tables(inputs: DataFrame, outputs: DataFrame, variables: DataFrame, mode: str = SUBSTRING) -> dict[str, DataFrame]:
-    """The seven flat-mapper edge tables by name."""
-    return {
-        "input_to_output": input_to_output(inputs, outputs, mode),
-        "input_to_output_filter": input_to_output_filter(inputs, outputs, mode),
-        "input_to_join": input_to_join(inputs, mode),
-        "input_to_input_filter": input_to_input_filter(inputs, mode),
-        "input_to_variable": input_to_variable(inputs, variables, mode),
-        "variable_to_output": variable_to_output(variables, outputs, mode),
-        "variable_to_output_filter": variable_to_output_filter(variables, outputs, mode),
-    }
-
-
 def flat_edges(tables: dict[str, DataFrame]) -> DataFrame:
     """All flat-mapper edge kinds as one distinct edge list."""
     parts = [
@@ -350,109 +337,101 @@ def flat_edges(tables: dict[str, DataFrame]) -> DataFrame:
 # -- XML mappers ----------------------------------------------------------------
 
 
-def _input_nodes(inputs: DataFrame) -> DataFrame:
-    """Input tree nodes keyed for joining matches: K, _mf (flow), _mc (column name), xpath."""
-    return inputs.select(*[F.col(c).alias(f"_i_{c}") for c in K], F.col("flow").alias("_i_flow"),
-                         F.col("column_name").alias("_i_column"), F.col("xpath").alias("_i_xpath"))
-
-
-def _with_nodes(matches: DataFrame, inputs: DataFrame) -> DataFrame:
-    """Matches joined to every input node carrying the cited (flow, column name)."""
-    ins = _input_nodes(inputs)
-    on = [F.col(c) == F.col(f"_i_{c}") for c in K] + [F.col("_mf") == F.col("_i_flow"), F.col("_mc") == F.col("_i_column")]
-    return matches.join(ins, reduce(lambda a, b: a & b, on))
-
-
-def xml_input_to_output(inputs: DataFrame, outputs: DataFrame, mode: str = SUBSTRING) -> DataFrame:
-    """Input tree nodes cited by output node expressions."""
-    outs = outputs.select(*K, "output", F.col("xpath").alias("output_xpath"), F.col("column_name").alias("output_column"), "expression")
-    m = cite_matches(outs.filter(non_empty("expression")), K + ["output", "output_xpath"], "expression", inputs, mode=mode)
-    m = _with_nodes(m.join(outs, K + ["output", "output_xpath"]), inputs)
-    return m.select(
-        *K,
-        F.col("_i_flow").alias("flow"),
-        F.col("_i_column").alias("column_name"),
-        F.col("_i_xpath").alias("xpath"),
-        newlines_to_spaces("expression").alias("expression"),
-        "output",
-        "output_column",
-        "output_xpath",
-    )
-
-
-def xml_input_to_output_filter(inputs: DataFrame, outputs: DataFrame, mode: str = SUBSTRING) -> DataFrame:
-    """Input tree nodes cited by an output tree's filter."""
-    f = output_filters(outputs, extra=())
-    m = _with_nodes(cite_matches(f, K + ["output"], "filter_expr", inputs, mode=mode).join(f, K + ["output"]), inputs)
-    return m.select(
-        *K,
-        F.col("_i_flow").alias("flow"),
-        F.col("_i_column").alias("column_name"),
-        F.col("_i_xpath").alias("xpath"),
-        newlines_to_spaces("filter_expr").alias("filter_expr"),
-        "output",
-    )
-
-
-def xml_input_to_join(inputs: DataFrame, mode: str = SUBSTRING) -> DataFrame:
-    """Pairs (x, y): x has an expression and y's xpath contains x's flow.column; is_joined is true."""
-    x = inputs.filter(non_empty("expression")).select(
-        *[F.col(c).alias(f"_x_{c}") for c in K], F.col("flow").alias("_x_flow"), F.col("column_name").alias("_x_column"),
-        F.col("expression").alias("_x_expression"),
+def xml_citations(inputs: DataFrame, outputs: DataFrame, variables: DataFrame) -> DataFrame:
+    """All citations inside XML mappers, found in one scan of every expression, filter and input path."""
+    texts = reduce(
+        DataFrame.unionByName,
+        [
+            _text(outputs.filter(non_empty("expression")), "out_expr", "output", "xpath", "expression"),
+            _text(output_filters(outputs, extra=()), "out_filter", "output", None, "filter_expr"),
+            _text(variables, "var_expr", "var_name", None, "expression"),
+            _text(inputs, "in_xpath", "flow", "xpath", "xpath"),
+            _text(inputs.select(*K, "flow", "filter_expr").distinct(), "in_filter", "flow", "filter_expr", "filter_expr"),
+        ],
     )
-    pats = x.select(*[F.col(f"_x_{c}").alias(c) for c in K], F.col("_x_flow").alias("flow"), F.col("_x_column").alias("column_name"))
-    y = inputs.select(*K, F.col("flow").alias("join_flow"), F.col("xpath").alias("_yxpath"), F.col("column_name").alias("join_column"))
-    m = cite_matches(y, K + ["join_flow", "_yxpath", "join_column"], "_yxpath", pats, mode=mode)
-    on = [F.col(c) == F.col(f"_x_{c}") for c in K] + [F.col("_mf") == F.col("_x_flow"), F.col("_mc") == F.col("_x_column")]
-    m = m.join(x, reduce(lambda a, b: a & b, on))
-    return m.select(
-        *K,
-        F.col("_x_flow").alias("flow"),
-        F.col("_x_column").alias("column_name"),
-        newlines_to_spaces("_x_expression").alias("expression"),
-        F.lit(True).alias("is_joined"),
-        "join_flow",
-        "join_column",
-    ).distinct()
-
-
-def xml_input_to_input_filter(inputs: DataFrame, mode: str = SUBSTRING) -> DataFrame:
-    """Input tree nodes cited by their own tree's filter."""
-    rows = inputs.select(*K, "flow", "column_name", "xpath", "filter_expr")
-    hit = _self_cited(rows, K + ["flow", "xpath"], "filter_expr", mode)
-    return hit.select(*K, "flow", "column_name", "xpath", newlines_to_spaces("filter_expr").alias("filter_expr"))
-
-
-def xml_input_to_variable(inputs: DataFrame, variables: DataFrame, mode: str = SUBSTRING) -> DataFrame:
-    """Input tree nodes cited by mapper variables."""
-    v = variables.select(*K, "var_table", "var_name", "expression")
-    m = _with_nodes(cite_matches(v, K + ["var_name"], "expression", inputs, mode=mode).join(v, K + ["var_name"]), inputs)
-    return m.select(
-        *K,
-        F.col("_i_flow").alias("flow"),
-        F.col("_i_column").alias("column_name"),
-        F.col("_i_xpath").alias("xpath"),
-        newlines_to_spaces("expression").alias("expression"),
-        F.concat("var_table", F.lit("."), "var_name").alias("variable"),
-    )
-
-
-def xml_edge_tables(inputs: DataFrame, outputs: DataFrame, variables: DataFrame, mode: str = SUBSTRING) -> dict[str, DataFrame]:
-    """The five XML-mapper edge tables by name."""
-    return {
-        "xml_input_to_output": xml_input_to_output(inputs, outputs, mode),
-        "xml_input_to_output_filter": xml_input_to_output_filter(inputs, outputs, mode),
-        "xml_input_to_join": xml_input_to_join(inputs, mode),
-        "xml_input_to_input_filter": xml_input_to_input_filter(inputs, mode),
-        "xml_input_to_variable": xml_input_to_variable(inputs, variables, mode),
-    }
-
-
-def xml_unused_columns(inputs: DataFrame, outputs: DataFrame, variables: DataFrame, mode: str = SUBSTRING) -> DataFrame:
-    """Distinct XML input (flow, column) keys used by no output, filter, join or variable of the mapper."""
-    t = xml_edge_tables(inputs, outputs, variables, mode)
-    used = reduce(DataFrame.unionByName, [df.select(*INPUT_KEY) for df in t.values()]).distinct()
-    return _anti(inputs.select(*INPUT_KEY).distinct(), used, INPUT_KEY)
+    return citations(texts, _pattern(inputs, "input", "flow", "column_name"))
+
+
+class XmlLineage:
+    """Lineage edges of XML mappers from one shared citation table."""
+
+    def __init__(self, inputs: DataFrame, outputs: DataFrame, variables: DataFrame, cits: DataFrame | None = None,
+                 mode: str = SUBSTRING):
+        self.inputs, self.outputs, self.variables, self.mode = inputs, outputs, variables, mode
+        self.cits = cits if cits is not None else xml_citations(inputs, outputs, variables)
+
+    def _nodes(self, c: DataFrame) -> DataFrame:
+        """Citations joined to every input node carrying the cited (flow, column name)."""
+        n = self.inputs.select(*K, "flow", "column_name", "xpath")
+        return n.join(c, _on(n, {**{k: f"_c_{k}" for k in K}, "flow": "_mf", "column_name": "_mc"}))
+
+    def xml_input_to_output(self) -> DataFrame:
+        """Input tree nodes cited by output node expressions."""
+        o = self.outputs.select(*[F.col(k).alias(f"_o_{k}") for k in K], "output", F.col("xpath").alias("output_xpath"),
+                                F.col("column_name").alias("output_column"), "expression")
+        c = _by(self.cits, "out_expr", self.mode)
+        c = c.join(o, _on(c, {**{f"_c_{k}": f"_o_{k}" for k in K}, "k1": "output", "k2": "output_xpath"}))
+        j = self._nodes(c)
+        return j.select(*[F.col(f"_o_{k}").alias(k) for k in K], "flow", "column_name", "xpath",
+                        newlines_to_spaces("expression").alias("expression"), "output", "output_column", "output_xpath")
+
+    def xml_input_to_output_filter(self) -> DataFrame:
+        """Input tree nodes cited by an output tree's filter, for every filtered output tree."""
+        f = output_filters(self.outputs, extra=()).select(*[F.col(k).alias(f"_o_{k}") for k in K], "output", "filter_expr")
+        c = _by(self.cits, "out_filter", self.mode)
+        c = c.join(f, _on(c, {**{f"_c_{k}": f"_o_{k}" for k in K}, "k1": "output"}))
+        j = self._nodes(c)
+        return j.select(*[F.col(f"_o_{k}").alias(k) for k in K], "flow", "column_name", "xpath",
+                        newlines_to_spaces("filter_expr").alias("filter_expr"), "output")
+
+    def xml_input_to_join(self) -> DataFrame:
+        """Pairs (x, y): x has an expression and y's xpath contains x's flow.column; is_joined is true."""
+        x = self.inputs.filter(non_empty("expression")).select(
+            *[F.col(k).alias(f"_x_{k}") for k in K], F.col("flow").alias("_x_flow"),
+            F.col("column_name").alias("_x_column"), F.col("expression").alias("_x_expression"))
+        y = self.inputs.select(*[F.col(k).alias(f"_y_{k}") for k in K], F.col("flow").alias("join_flow"),
+                               F.col("xpath").alias("_y_xpath"), F.col("column_name").alias("join_column"))
+        c = _by(self.cits, "in_xpath", self.mode)
+        c = c.join(x, _on(c, {**{f"_c_{k}": f"_x_{k}" for k in K}, "_mf": "_x_flow", "_mc": "_x_column"}))
+        c = c.join(y, _on(c, {**{f"_c_{k}": f"_y_{k}" for k in K}, "k1": "join_flow", "k2": "_y_xpath"}))
+        return c.select(*[F.col(f"_c_{k}").alias(k) for k in K], F.col("_x_flow").alias("flow"), F.col("_x_column").alias("column_name"),
+                        newlines_to_spaces("_x_expression").alias("expression"), F.lit(True).alias("is_joined"),
+                        "join_flow", "join_column").distinct()
+
+    def xml_input_to_input_filter(self) -> DataFrame:
+        """Input tree nodes cited by their own tree's filter."""
+        c = _by(self.cits, "in_filter", self.mode).filter(F.col("_mf") == F.col("k1"))
+        i = self.inputs.select(*K, "flow", "column_name", "xpath", "filter_expr")
+        j = i.join(c, _on(i, {**{k: f"_c_{k}" for k in K}, "flow": "k1", "column_name": "_mc", "filter_expr": "k2"}))
+        return j.select(*[i[k] for k in K], i["flow"], i["column_name"], i["xpath"],
+                        newlines_to_spaces(i["filter_expr"]).alias("filter_expr"))
+
+    def xml_input_to_variable(self) -> DataFrame:
+        """Input tree nodes cited by mapper variables."""
+        v = self.variables.select(*[F.col(k).alias(f"_v_{k}") for k in K], "var_table", "var_name", "expression")
+        c = _by(self.cits, "var_expr", self.mode)
+        c = c.join(v, _on(c, {**{f"_c_{k}": f"_v_{k}" for k in K}, "k1": "var_name"}))
+        j = self._nodes(c)
+        return j.select(*[F.col(f"_v_{k}").alias(k) for k in K], "flow", "column_name", "xpath",
+                        newlines_to_spaces("expression").alias("expression"),
+                        F.concat("var_table", F.lit("."), "var_name").alias("variable"))
+
+    def edge_tables(self) -> dict[str, DataFrame]:
+        return {
+            "xml_input_to_output": self.xml_input_to_output(),
+            "xml_input_to_output_filter": self.xml_input_to_output_filter(),
+            "xml_input_to_join": self.xml_input_to_join(),
+            "xml_input_to_input_filter": self.xml_input_to_input_filter(),
+            "xml_input_to_variable": self.xml_input_to_variable(),
+        }
+
+    def unused_columns(self) -> DataFrame:
+        """Distinct XML input (flow, column) keys used by no output, filter, join or variable of the mapper."""
+        used = reduce(DataFrame.unionByName, [df.select(*INPUT_KEY) for df in self.edge_tables().values()]).distinct()
+        return _anti(self.inputs.select(*INPUT_KEY).distinct(), used, INPUT_KEY)
+
+    def input_counts(self) -> DataFrame:
+        return input_counts(self.inputs)
 
 
 def xml_edges(tables: dict[str, DataFrame]) -> DataFrame:

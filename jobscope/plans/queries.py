@@ -285,7 +285,8 @@ def drop_inactive_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def invalidate_changed_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored child-job calls minus the rows of jobs reported changed (deleted before reloading)."""
-    return delete_by_keys(child_job_calls(spark, data_dir), changed_jobs(spark, data_dir), ["project", "job"])
+    kept = delete_by_keys(child_job_calls(spark, data_dir), changed_jobs(spark, data_dir), ["project", "job"])
+    return kept.select("project", "job", "component", "name", "component_type", "field", "show", "value", "run_ts")
 
 
 def job_call_levels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -319,54 +320,62 @@ def _xml(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, Data
     return xml_map_inputs(spark, data_dir), xml_map_outputs(spark, data_dir), xml_map_variables(spark, data_dir)
 
 
+def flat_lineage(spark: SparkSession, data_dir: str, mode: str = L.SUBSTRING) -> L.FlatLineage:
+    """Flat-mapper lineage over the snapshot; the citation scan is shared by every edge kind and mode."""
+    s = _snap(spark, data_dir)
+    i, o, v = _flat(spark, data_dir)
+    return L.FlatLineage(i, o, v, cits=s.shared("flat_citations", lambda: L.flat_citations(i, o, v)), mode=mode)
+
+
+def xml_lineage(spark: SparkSession, data_dir: str) -> L.XmlLineage:
+    """XML-mapper lineage over the snapshot; the citation scan is shared by every edge kind."""
+    s = _snap(spark, data_dir)
+    i, o, v = _xml(spark, data_dir)
+    return L.XmlLineage(i, o, v, cits=s.shared("xml_citations", lambda: L.xml_citations(i, o, v)))
+
+
 def input_to_output(spark: SparkSession, data_dir: str) -> DataFrame:
-    i, o, _ = _flat(spark, data_dir)
-    return L.input_to_output(i, o)
+    return flat_lineage(spark, data_dir).input_to_output()
 
 
 def input_to_output_token(spark: SparkSession, data_dir: str) -> DataFrame:
-    i, o, _ = _flat(spark, data_dir)
-    return L.input_to_output(i, o, mode=L.TOKEN)
+    return flat_lineage(spark, data_dir, L.TOKEN).input_to_output()
 
 
 def input_to_output_filter(spark: SparkSession, data_dir: str) -> DataFrame:
-    i, o, _ = _flat(spark, data_dir)
-    return L.input_to_output_filter(i, o)
+    return flat_lineage(spark, data_dir).input_to_output_filter()
 
 
 def input_to_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    return L.input_to_join(map_inputs(spark, data_dir))
+    return flat_lineage(spark, data_dir).input_to_join()
 
 
 def input_to_input_filter(spark: SparkSession, data_dir: str) -> DataFrame:
-    return L.input_to_input_filter(map_inputs(spark, data_dir))
+    return flat_lineage(spark, data_dir).input_to_input_filter()
 
 
 def input_to_variable(spark: SparkSession, data_dir: str) -> DataFrame:
-    i, _, v = _flat(spark, data_dir)
-    return L.input_to_variable(i, v)
+    return flat_lineage(spark, data_dir).input_to_variable()
 
 
 def variable_to_output(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, o, v = _flat(spark, data_dir)
-    return L.variable_to_output(v, o)
+    return flat_lineage(spark, data_dir).variable_to_output()
 
 
 def variable_to_output_filter(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, o, v = _flat(spark, data_dir)
-    return L.variable_to_output_filter(v, o)
+    return flat_lineage(spark, data_dir).variable_to_output_filter()
 
 
 def unused_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    return L.unused_columns(*_flat(spark, data_dir))
+    return flat_lineage(spark, data_dir).unused_columns()
 
 
 def unused_columns_token(spark: SparkSession, data_dir: str) -> DataFrame:
-    return L.unused_columns(*_flat(spark, data_dir), mode=L.TOKEN)
+    return flat_lineage(spark, data_dir, L.TOKEN).unused_columns()
 
 
 def unused_columns_join_refs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return L.unused_columns(*_flat(spark, data_dir), count_join_refs=True)
+    return flat_lineage(spark, data_dir).unused_columns(count_join_refs=True)
 
 
 def input_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -374,30 +383,27 @@ def input_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def xml_input_to_output(spark: SparkSession, data_dir: str) -> DataFrame:
-    i, o, _ = _xml(spark, data_dir)
-    return L.xml_input_to_output(i, o)
+    return xml_lineage(spark, data_dir).xml_input_to_output()
 
 
 def xml_input_to_output_filter(spark: SparkSession, data_dir: str) -> DataFrame:
-    i, o, _ = _xml(spark, data_dir)
-    return L.xml_input_to_output_filter(i, o)
+    return xml_lineage(spark, data_dir).xml_input_to_output_filter()
 
 
 def xml_input_to_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    return L.xml_input_to_join(xml_map_inputs(spark, data_dir))
+    return xml_lineage(spark, data_dir).xml_input_to_join()
 
 
 def xml_input_to_input_filter(spark: SparkSession, data_dir: str) -> DataFrame:
-    return L.xml_input_to_input_filter(xml_map_inputs(spark, data_dir))
+    return xml_lineage(spark, data_dir).xml_input_to_input_filter()
 
 
 def xml_input_to_variable(spark: SparkSession, data_dir: str) -> DataFrame:
-    i, _, v = _xml(spark, data_dir)
-    return L.xml_input_to_variable(i, v)
+    return xml_lineage(spark, data_dir).xml_input_to_variable()
 
 
 def xml_unused_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    return L.xml_unused_columns(*_xml(spark, data_dir))
+    return xml_lineage(spark, data_dir).unused_columns()
 
 
 def xml_input_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -407,13 +413,13 @@ def xml_input_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def tmap_lineage_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole flat-mapper lineage job: writes its tables, returns all edge kinds as one list."""
     store = TableStore(spark, work_dir(spark, "tmap-lineage"))
-    return flat_lineage_job(*_flat(spark, data_dir), store)
+    return flat_lineage_job(flat_lineage(spark, data_dir), store)
 
 
 def xml_lineage_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole XML-mapper lineage job: writes its tables, returns all edge kinds as one list."""
     store = TableStore(spark, work_dir(spark, "xml-lineage"))
-    return xml_lineage_job(*_xml(spark, data_dir), store)
+    return xml_lineage_job(xml_lineage(spark, data_dir), store)
 
 
 def raw_load_run(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ midway leaves the previous tables current and a rerun converges.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -82,8 +83,19 @@ def derived_tables(out: dict[str, DataFrame]) -> dict[str, DataFrame]:
     }
 
 
-def load_raw_tables(s: Snapshot, store: TableStore) -> dict[str, DataFrame]:
-    """Run one load of every raw table into ``store``; returns the published tables."""
+def run_concurrently(tasks: dict[str, Callable[[], object]], parallelism: int) -> dict[str, object]:
+    """Run independent table writes as concurrent Spark jobs; each is one small job on its own."""
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        futures = {name: pool.submit(task) for name, task in tasks.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
+def load_raw_tables(s: Snapshot, store: TableStore, parallelism: int = 4) -> dict[str, DataFrame]:
+    """Run one load of every raw table into ``store``; returns the published tables.
+
+    Tables that do not depend on each other are written as concurrent Spark
+    jobs, so many small writes share the cluster instead of queueing.
+    """
     catalog = s.table("job_catalog")
     changed = s.table("job_changes").filter(F.col("tool_version").isNotNull()).select("project", "job").distinct()
     inactive = R.inactive_components(s.jobs)
@@ -97,10 +109,10 @@ def load_raw_tables(s: Snapshot, store: TableStore) -> dict[str, DataFrame]:
         out[name] = store.write(name, state)
         return out[name]
 
-    for name, build in {**job_table_builders(s), **artifact_table_builders(s)}.items():
-        publish(name, build())
-    for name, fresh in derived_tables(out).items():
-        publish(name, fresh)
+    builders = {**job_table_builders(s), **artifact_table_builders(s)}
+    run_concurrently({name: (lambda n=name, b=build: publish(n, b())) for name, build in builders.items()}, parallelism)
+    derived = derived_tables(out)
+    run_concurrently({name: (lambda n=name, f=fresh: publish(n, f)) for name, fresh in derived.items()}, parallelism)
 
     groups = s.table("context_group_catalog").select("project", F.col("context_group").alias("job"))
     ctx = keep_last(A.context_variables(s.contexts, s.run_ts), ["project", "job", "environment", "name"])
