@@ -321,16 +321,18 @@ def map_inputs(jobs: DataFrame, run_ts: Column) -> DataFrame:
 def _tree_rows(jobs: DataFrame, field: str, all_depths: bool) -> DataFrame:
     """One row per node of the XML mapper trees in ``field`` (inputTrees/outputTrees).
 
-    ``t`` is the tree, ``x`` the node; ``_order`` is document (pre-)order.
+    ``t`` is the tree, ``x`` the node; ``_order`` is document (pre-)order:
+    node, tree, then the path of child positions.  Top-level nodes are one
+    ``posexplode``; all depths flatten each tree in one expression.
     """
-    depth = tree_depth(_tree_nodes_type(jobs, field))
     n = _mapper_nodes(jobs, XML_MAPPER).select("project", "job", "component", "node_no", _node_data_list(field).alias("trees"))
     t = n.select("project", "job", "component", "node_no", F.posexplode("trees").alias("_pt", "t"))
-    flat = flatten_tree_nodes(F.col("t.nodes"), depth)
-    x = t.select("*", F.explode(flat).alias("x"))
-    if not all_depths:
-        x = x.filter(F.col("x.depth") == 1)
-    return x.withColumn(ORDER, F.struct(F.col("node_no").alias("o0"), F.col("_pt").alias("o1"), F.col("x.ord").alias("o2")))
+    if all_depths:
+        depth = tree_depth(_tree_nodes_type(jobs, field))
+        x = t.select("*", F.explode(flatten_tree_nodes(F.col("t.nodes"), depth)).alias("x")).withColumn("_ord", F.col("x.ord"))
+    else:
+        x = t.select("*", F.posexplode("t.nodes").alias("_i", "x")).withColumn("_ord", F.array(F.col("_i").cast("int")))
+    return x.withColumn(ORDER, F.struct(F.col("node_no").alias("o0"), F.col("_pt").alias("o1"), F.col("_ord").alias("o2")))
 
 
 def _tree_nodes_type(jobs: DataFrame, field: str):

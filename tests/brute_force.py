@@ -246,3 +246,34 @@ def unused_columns(inputs, outputs, variables, token=False):
             if not used:
                 unused.add(x[:5])
     return unused
+
+
+def xml_map_inputs(jobs, run_ts):
+    rows = []
+    for (project, job), (_, _, root, _) in jobs.items():
+        for _, comp, node, active in nodes_of(root):
+            if not active or comp is None or node.get("componentName") != "tXMLMap":
+                continue
+            for nd in node.findall("nodeData"):
+                for t in nd.findall("inputTrees"):
+                    for x in t.findall("nodes"):
+                        rows.append((project, job, comp, t.get("name"), x.get("xpath"), x.get("name"), x.get("type"),
+                                     "tXMLMap", x.get("filterOutGoingConnections"), x.get("lookupOutgoingConnections"),
+                                     x.get("outgoingConnections"), x.get("lookupIncomingConnections"), x.get("expression"),
+                                     t.get("lookupMode"), t.get("matchingMode"), flag(t.get("activateCondensedTool")),
+                                     flag(t.get("activateExpressionFilter")), flag(t.get("activateGlobalMap")),
+                                     t.get("expressionFilter"), t.get("filterIncomingConnections"), flag(t.get("lookup")),
+                                     run_ts))
+    return keyed(rows, 5)
+
+
+def connections(jobs, run_ts):
+    rows = set()
+    for (project, job), (_, _, root, _) in jobs.items():
+        for c in root.findall("connection"):
+            for p in c.findall("elementParameter"):
+                rows.add((project, job, c.get("source"), c.get("target"), c.get("label"), p.get("name"),
+                          c.get("connectorName"), c.get("lineStyle"), c.get("metaname"), whole(c.get("offsetLabelX")),
+                          whole(c.get("offsetLabelY")), whole(c.get("outputId")), p.get("field"), p.get("value"),
+                          p.get("show") == "true", run_ts))
+    return list(rows)

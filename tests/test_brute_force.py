@@ -60,3 +60,9 @@ def test_unused_columns(spark, case, token):
     q = Q.unused_columns_token if token else Q.unused_columns
     got = _rows(q(spark, d))
     assert got == Counter(exp)
+
+
+def test_xml_map_inputs_and_connections(spark, case):
+    d, jobs, run_ts = case
+    assert _rows(Q.xml_map_inputs(spark, d)) == Counter(B.xml_map_inputs(jobs, run_ts))
+    assert _rows(Q.connections(spark, d)) == Counter(B.connections(jobs, run_ts))
