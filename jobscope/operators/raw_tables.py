@@ -5,10 +5,10 @@ job, doc``) and returns the fresh rows of one raw table.  Rows that must be
 unique on a key carry an ``_order`` column (document order) so that the
 table's write step keeps the later row; ``finalize`` applies that step.
 
-All work is column expressions, ``posexplode`` and per-job aggregations.
-Because ``jobs`` is hash-partitioned on ``(project, job)`` and one job is one
-document, every aggregation keyed on the job plus more columns runs without
-another shuffle and no group can outgrow one document.
+All work is column expressions, ``posexplode`` and aggregations keyed on the
+job plus more columns.  Those aggregations combine map-side and shuffle only
+the flattened rows; since one job is one document, no group can outgrow one
+file.
 """
 
 from __future__ import annotations
@@ -471,8 +471,8 @@ def table_parameter_cells(jobs: DataFrame, run_ts: Column) -> DataFrame:
     parameter; ``row_label`` is the value of the latest starting cell of the
     parameter and ``row_id`` is 1 plus the starting cells so far in the job,
     the current one included, not counting any parameter's first cell.  The
-    windows are partitioned by job, which the input is already partitioned
-    on, and one job is one document.
+    windows are partitioned by job, and one job is one document, so a window
+    partition never outgrows one file.
     """
     n = loaded_nodes(jobs)
     p = n.select("project", "job", "component", "component_type", "node_no",

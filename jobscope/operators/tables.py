@@ -13,6 +13,7 @@ import uuid
 from collections.abc import Sequence
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -157,12 +158,12 @@ class TableStore:
         if name in self._current:
             return self._current[name]
         try:
-            rows = self.spark.read.text(f"{self.root}/{name}/pointer-*").collect()
-        except Exception:
+            latest = self.spark.read.text(f"{self.root}/{name}/pointer-*").agg(F.max("value")).first()[0]
+        except AnalysisException:
             return None
-        if not rows:
+        if latest is None:
             return None
-        self._current[name] = max(r[0] for r in rows).split("\t", 1)[1]
+        self._current[name] = latest.split("\t", 1)[1]
         return self._current[name]
 
     def read(self, name: str) -> DataFrame | None:
