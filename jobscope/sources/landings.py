@@ -94,9 +94,12 @@ def with_identity(files: DataFrame) -> DataFrame:
 
 
 def well_formed(content: Column) -> Column:
-    """True when ``content`` parses as one well-formed XML document (any root name)."""
-    probe = F.from_xml(content, WELL_FORMED_PROBE, XML_OPTIONS)
-    return probe.isNotNull() & probe[CORRUPT].isNull()
+    """True when non-blank ``content`` parses as one well-formed XML document (any root name).
+
+    In permissive mode the reader returns a row for every non-null input and
+    names malformed input in the corrupt-record field; the parse runs once.
+    """
+    return F.from_xml(content, WELL_FORMED_PROBE, XML_OPTIONS)[CORRUPT].isNull()
 
 
 def reject_reason(kind: Column, content: Column, name: Column) -> Column:

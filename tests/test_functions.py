@@ -91,7 +91,8 @@ def test_image_sizes(spark):
         None,
     ]
     df = spark.createDataFrame([(v,) for v in values], "v string")
-    got = [None if r[0] is None else (r[0].width, r[0].height) for r in df.select(image_size(F.col("v"))).collect()]
+    sizes = df.select(image_size(F.col("v")).alias("s")).collect()
+    got = [None if r.s is None else (r.s.width, r.s.height) for r in sizes]
     assert got == [(3, 2), (640, 480), (10, 20), (30, 40), (800, 600), None, None, None, None]
 
 
