@@ -16,7 +16,6 @@ from functools import reduce
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 ORDER = "_order"
 
@@ -136,10 +135,6 @@ def split_invalid_rows(rows: DataFrame, required: Sequence[str], reason: str = "
     return good, bad
 
 
-def empty_like(spark: SparkSession, schema: T.StructType) -> DataFrame:
-    return spark.createDataFrame([], schema)
-
-
 class TableStore:
     """Parquet tables under one root folder; each write publishes a new snapshot folder.
 

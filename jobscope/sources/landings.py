@@ -9,8 +9,6 @@ own XML reader, so bad files are listed with a reason while the rest load.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -112,18 +110,6 @@ def reject_reason(kind: Column, content: Column, name: Column) -> Column:
     )
 
 
-def landing_files(spark: SparkSession, data_dir: str, tables: dict[str, str | None] | None = None) -> DataFrame:
-    """Every landed artifact file once: kind, identity, capture statistics, latest content and reject reason."""
-    parts = []
-    for table, kind in (tables or LANDING_TABLES).items():
-        latest = latest_captures(read_table(spark, data_dir, table))
-        kind_col = property_kind(F.col("path")) if kind is None else F.lit(kind)
-        parts.append(latest.withColumn("kind", kind_col))
-    files = reduce(DataFrame.unionByName, parts)
-    files = with_identity(files)
-    return files.withColumn("reason", reject_reason(F.col("kind"), F.col("content"), F.col("name")))
-
-
 def classify(latest: DataFrame, kind: str | Column) -> DataFrame:
     """Kind, identity and reject reason for the latest captures of one landing."""
     files = latest.withColumn("kind", F.lit(kind) if isinstance(kind, str) else kind)
