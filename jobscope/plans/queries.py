@@ -17,6 +17,7 @@ from jobscope.functions.versions import LEXICAL, context_identity, job_identity
 from jobscope.operators import artifacts as A
 from jobscope.operators import lineage as L
 from jobscope.operators import raw_tables as R
+from jobscope.operators.graph import job_call_edges as _job_call_edges
 from jobscope.operators.graph import job_call_levels as _job_call_levels
 from jobscope.operators.raw_tables import RAW_TABLES, finalize
 from jobscope.operators.tables import TableStore, delete_by_keys, keep_last
@@ -451,3 +452,17 @@ def stream_rejected_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine of bad artifact files, kept current by streaming all four landings."""
     store = track_paths(spark, data_dir, landings.LANDING_TABLES, work_dir(spark, "stream-rejected"))
     return rejected_from_state(spark, store)
+
+
+def job_call_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Child-job calls with whether the called job has files and a catalog row."""
+    s = _snap(spark, data_dir)
+    return _job_call_edges(child_job_calls(spark, data_dir), s.latest_job_versions(), s.table("job_catalog"))
+
+
+def orphan_context_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Context groups loaded from files that the context group catalog does not list."""
+    s = _snap(spark, data_dir)
+    loaded = s.contexts.select("project", "context_group")
+    listed = s.table("context_group_catalog").select("project", "context_group").dropna()
+    return loaded.join(listed, ["project", "context_group"], "left_anti")
