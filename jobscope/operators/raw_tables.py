@@ -5,10 +5,10 @@ job, doc``) and returns the fresh rows of one raw table.  Rows that must be
 unique on a key carry an ``_order`` column (document order) so that the
 table's write step keeps the later row; ``finalize`` applies that step.
 
-All work is column expressions, ``posexplode`` and aggregations keyed on the
-job plus more columns.  Those aggregations combine map-side and shuffle only
-the flattened rows; since one job is one document, no group can outgrow one
-file.
+All work is column expressions, ``posexplode`` and aggregations or windows
+keyed on the job plus more columns.  ``jobs`` is checkpointed hash-partitioned
+on ``(project, job)``, so those run inside each partition without another
+shuffle, and since one job is one document, no group can outgrow one file.
 """
 
 from __future__ import annotations

@@ -3,9 +3,10 @@
 A snapshot reads the landing tables of one folder, keeps the latest capture
 of each file, rejects files that cannot be loaded, keeps the highest version
 of each job (context group, documentation, screenshot set) and parses the
-kept job files once.  Parsed documents are spread over the cluster by
-``(project, job)`` and checkpointed, so every raw-table loader reads them
-without re-parsing.
+kept job files once.  Parsed documents are hash-partitioned on
+``(project, job)`` and checkpointed with that partitioning, so every
+raw-table loader reads them without re-parsing, and per-job aggregations and
+windows need no further shuffle.
 """
 
 from __future__ import annotations
@@ -128,7 +129,7 @@ class Snapshot:
     def jobs(self) -> DataFrame:
         """One parsed document per latest job version: project, job, version, path, doc.
 
-        Spread by (project, job) for the parse, then checkpointed.  A file whose
+        Hash-partitioned on (project, job) and checkpointed with that partitioning.  A file whose
         mapper trees are deeper than the unrolled schema triggers a parse of
         the corpus with a deeper schema, so no tree node is ever dropped.
         """

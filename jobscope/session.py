@@ -63,10 +63,19 @@ def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and cut its lineage with a reliable checkpoint.
 
     The checkpoint lives in the shared checkpoint folder, so losing an
-    executor never forces a re-parse; the output partitioning is kept.
+    executor never forces a recomputation.  The checkpoint is taken with
+    adaptive execution switched off for that one action, so the result keeps
+    the hash partitioning of ``df`` and later aggregations, windows and joins
+    on those keys (plus any others) need no shuffle.
     """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    checkpoint_dir(spark)
+    previous = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", previous)
 
 
 def cache(df: DataFrame) -> DataFrame:
