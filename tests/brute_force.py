@@ -277,3 +277,31 @@ def connections(jobs, run_ts):
                           whole(c.get("offsetLabelY")), whole(c.get("outputId")), p.get("field"), p.get("value"),
                           p.get("show") == "true", run_ts))
     return list(rows)
+
+
+def table_parameter_cells(jobs, run_ts):
+    """Cells of TABLE parameters numbered as one sequential pass over each job states the rule."""
+    rows = []
+    for (project, job), (_, _, root, _) in jobs.items():
+        starts_so_far = 0
+        for _, comp, node, active in nodes_of(root):
+            if not active or comp is None:
+                continue
+            for p in node.findall("elementParameter"):
+                if p.get("field") != "TABLE" or p.get("name") == "TRIM_COLUMN":
+                    continue
+                cells = p.findall("elementValue")
+                if not cells:
+                    continue
+                first_ref = cells[0].get("elementRef")
+                label = None
+                for i, c in enumerate(cells):
+                    value = c.get("value")
+                    value = None if value is None else value.replace('"', "")
+                    if c.get("elementRef") == first_ref:
+                        label = value
+                        if i > 0:
+                            starts_so_far += 1
+                    rows.append((project, job, comp, p.get("name"), starts_so_far + 1, label, c.get("elementRef"), value,
+                                 node.get("componentName"), whole(node.get("posX")), whole(node.get("posY")), run_ts))
+    return rows

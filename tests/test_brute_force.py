@@ -66,3 +66,12 @@ def test_xml_map_inputs_and_connections(spark, case):
     d, jobs, run_ts = case
     assert _rows(Q.xml_map_inputs(spark, d)) == Counter(B.xml_map_inputs(jobs, run_ts))
     assert _rows(Q.connections(spark, d)) == Counter(B.connections(jobs, run_ts))
+
+
+def test_table_parameter_cells(spark, case):
+    d, jobs, run_ts = case
+    # The table keeps one row per write key (the first seven columns); later cells win.
+    expected = {}
+    for row in B.table_parameter_cells(jobs, run_ts):
+        expected[row[:7]] = row
+    assert _rows(Q.table_parameter_cells(spark, d)) == Counter(expected.values())
