@@ -305,3 +305,71 @@ def table_parameter_cells(jobs, run_ts):
                     rows.append((project, job, comp, p.get("name"), starts_so_far + 1, label, c.get("elementRef"), value,
                                  node.get("componentName"), whole(node.get("posX")), whole(node.get("posY")), run_ts))
     return rows
+
+
+XMI_ID = "{http://www.omg.org/XMI}id"
+CONTEXT_TYPE = "{%s}ContextType" % NS["talendfile"]
+SHOTS = "{%s}ScreenshotsMap" % NS["talendfile"]
+
+
+def context_identity(path: str):
+    name = path.rsplit("/", 1)[-1]
+    stem = name.rsplit(".", 1)[0] if "." in name else name
+    group, version = stem.rsplit("_", 1) if "_" in stem else (stem, "unknown")
+    parts = path.split("/")
+    return (parts[1] if len(parts) > 1 else None), group, version
+
+
+def _latest_by(captures, ident, job_style=False):
+    best = {}
+    for path, content in captures.items():
+        project, name, version = ident(path)
+        root = parse(content)
+        if root is None or (job_style and not name):
+            continue
+        key = (project, name)
+        cand = (version_sort_key(version), path)
+        if key not in best or (cand[0] > best[key][0][0]) or (cand[0] == best[key][0][0] and path < best[key][0][1]):
+            best[key] = (cand, root)
+    return {k: root for k, (_, root) in best.items()}
+
+
+def context_variables(context_items, run_ts):
+    rows = []
+    for (project, group), root in _latest_by(latest_captures(context_items), context_identity).items():
+        envs = ([root] if root.tag == CONTEXT_TYPE else []) + root.findall(CONTEXT_TYPE)
+        for env in envs:
+            for v in env.findall("contextParameter"):
+                rows.append((project, group, env.get("name"), v.get("name"), v.get("prompt"),
+                             v.get("promptNeeded") != "false", v.get("type"), v.get("value"), v.get("comment"),
+                             v.get(XMI_ID), run_ts))
+    return keyed(rows, 4)
+
+
+def _image_size(value):
+    import base64
+    import binascii
+    import struct
+
+    if not value:
+        return None
+    try:
+        data = base64.b64decode(value, validate=True)
+    except (binascii.Error, ValueError):
+        return None
+    if data[:8] == b"\x89PNG\r\n\x1a\n" and len(data) >= 24:
+        return struct.unpack(">II", data[16:24])
+    if data[:6] in (b"GIF87a", b"GIF89a") and len(data) >= 10:
+        return struct.unpack("<HH", data[6:10])
+    return None
+
+
+def screenshots(screenshot_files, run_ts):
+    rows = []
+    latest = _latest_by(latest_captures(screenshot_files), lambda p: job_identity(p, ".screenshot"), job_style=True)
+    for (project, job), root in latest.items():
+        for m in root.findall(SHOTS):
+            size = _image_size(m.get("value"))
+            if size:
+                rows.append((project, job, m.get("key"), m.get("value"), size[0], size[1], run_ts))
+    return keyed(rows, 3)

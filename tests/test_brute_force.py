@@ -75,3 +75,9 @@ def test_table_parameter_cells(spark, case):
     for row in B.table_parameter_cells(jobs, run_ts):
         expected[row[:7]] = row
     assert _rows(Q.table_parameter_cells(spark, d)) == Counter(expected.values())
+
+
+def test_context_variables_and_screenshots(spark, case):
+    d, _, run_ts = case
+    assert _rows(Q.context_variables(spark, d)) == Counter(B.context_variables(_read(d, "context_items"), run_ts))
+    assert _rows(Q.screenshots(spark, d)) == Counter(B.screenshots(_read(d, "screenshot_files"), run_ts))
