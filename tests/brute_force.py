@@ -373,3 +373,61 @@ def screenshots(screenshot_files, run_ts):
             if size:
                 rows.append((project, job, m.get("key"), m.get("value"), size[0], size[1], run_ts))
     return keyed(rows, 3)
+
+
+def component_schemas(jobs, run_ts):
+    rows = []
+    for (project, job), (_, _, root, _) in jobs.items():
+        for _, comp, node, active in nodes_of(root):
+            if not active or comp is None:
+                continue
+            for m in node.findall("metadata"):
+                for c in m.findall("column"):
+                    rows.append((project, job, comp, m.get("connector"), m.get("name"), c.get("name"),
+                                 node.get("componentName"), m.get("label"), c.get("comment"), flag(c.get("key")),
+                                 whole(c.get("length")), flag(c.get("nullable")), c.get("pattern"), whole(c.get("precision")),
+                                 c.get("sourceType"), c.get("type"), flag(c.get("usefulColumn")),
+                                 whole(c.get("originalLength")), c.get("defaultValue"), run_ts))
+    return keyed(rows, 6)
+
+
+def job_parameters(jobs, run_ts):
+    rows = []
+    for (project, job), (_, _, root, _) in jobs.items():
+        for ps in root.findall("parameters"):
+            for p in ps.findall("elementParameter"):
+                rows.append((project, job, p.get("field"), p.get("name"), flag(p.get("show")), p.get("value"), run_ts))
+    return keyed(rows, 4)
+
+
+def subjobs(jobs, run_ts):
+    rows = set()
+    for (project, job), (_, _, root, _) in jobs.items():
+        for sj in root.findall("subjob"):
+            for p in sj.findall("elementParameter"):
+                if p.get("name") in ("UNIQUE_NAME", "SUBJOB_TITLE"):
+                    rows.add((project, job, p.get("name"), p.get("value"), run_ts))
+    return list(rows)
+
+
+def job_contexts(jobs):
+    rows = []
+    for (project, job), (_, _, root, _) in jobs.items():
+        for env in root.findall("context"):
+            for v in env.findall("contextParameter"):
+                rows.append((project, job, env.get("name"), v.get("name"), v.get("prompt"),
+                             v.get("promptNeeded") != "false", v.get("type"), v.get("value"), v.get("comment"),
+                             v.get("repositoryContextId")))
+    return keyed(rows, 4)
+
+
+def mapper_links(jobs):
+    rows = set()
+    for (project, job), (_, _, root, _) in jobs.items():
+        for _, comp, node, active in nodes_of(root):
+            if not active or comp is None:
+                continue
+            for nd in node.findall("nodeData"):
+                for link in nd.findall("connections"):
+                    rows.add((project, job, comp, link.get("source"), link.get("target"), link.get("type")))
+    return list(rows)

@@ -81,3 +81,12 @@ def test_context_variables_and_screenshots(spark, case):
     d, _, run_ts = case
     assert _rows(Q.context_variables(spark, d)) == Counter(B.context_variables(_read(d, "context_items"), run_ts))
     assert _rows(Q.screenshots(spark, d)) == Counter(B.screenshots(_read(d, "screenshot_files"), run_ts))
+
+
+def test_other_job_tables(spark, case):
+    d, jobs, run_ts = case
+    assert _rows(Q.component_schemas(spark, d)) == Counter(B.component_schemas(jobs, run_ts))
+    assert _rows(Q.job_parameters(spark, d)) == Counter(B.job_parameters(jobs, run_ts))
+    assert _rows(Q.subjobs(spark, d)) == Counter(B.subjobs(jobs, run_ts))
+    assert _rows(Q.job_contexts(spark, d)) == Counter(B.job_contexts(jobs))
+    assert _rows(Q.mapper_links(spark, d)) == Counter(B.mapper_links(jobs))
