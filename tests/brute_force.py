@@ -431,3 +431,46 @@ def mapper_links(jobs):
                 for link in nd.findall("connections"):
                     rows.add((project, job, comp, link.get("source"), link.get("target"), link.get("type")))
     return list(rows)
+
+
+def xml_input_to_output(inputs, outputs):
+    """inputs: rows of xml_map_inputs; outputs: rows of xml_map_outputs (as the Spark tables order them)."""
+    rows = set()
+    for i in inputs:
+        for o in outputs:
+            if i[:3] == o[:3] and o[10] and cites(o[10], i[3], i[5]):
+                rows.add((*i[:3], i[3], i[5], i[4], o[10].replace("\n", " "), o[3], o[5], o[4]))
+    return rows
+
+
+def xml_unused_columns(inputs, outputs, variables):
+    used = set()
+    filters = {}
+    for o in outputs:
+        filters.setdefault((*o[:3], o[3]), o[13])
+    for i in inputs:
+        k, flow, col = i[:3], i[3], i[5]
+        hit = any(o[:3] == k and o[10] and cites(o[10], flow, col) for o in outputs)
+        hit |= any(key[:3] == k and cites(f, flow, col) for key, f in filters.items())
+        hit |= bool(i[12]) and any(y[:3] == k and y[4] is not None and f"{flow}.{col}" in y[4] for y in inputs)
+        hit |= cites(i[18], flow, col)
+        hit |= any(v[:3] == k and cites(v[7], flow, col) for v in variables)
+        if hit:
+            used.add((*k, flow, col))
+    return {(*i[:3], i[3], i[5]) for i in inputs} - used
+
+
+def xml_map_variables(jobs, run_ts):
+    rows = []
+    for (project, job), (_, _, root, _) in jobs.items():
+        for _, comp, node, active in nodes_of(root):
+            if not active or comp is None or node.get("componentName") != "tXMLMap":
+                continue
+            vts = [vt for nd in node.findall("nodeData") for vt in nd.findall("varTables")]
+            if not vts:
+                continue
+            vt = vts[0]
+            for e in vt.findall("mapperTableEntries"):
+                rows.append((project, job, comp, e.get("name"), "tXMLMap", vt.get("name"), vt.get("sizeState"),
+                             e.get("expression"), e.get("type"), run_ts))
+    return keyed(rows, 4)

@@ -90,3 +90,13 @@ def test_other_job_tables(spark, case):
     assert _rows(Q.subjobs(spark, d)) == Counter(B.subjobs(jobs, run_ts))
     assert _rows(Q.job_contexts(spark, d)) == Counter(B.job_contexts(jobs))
     assert _rows(Q.mapper_links(spark, d)) == Counter(B.mapper_links(jobs))
+
+
+def test_xml_lineage(spark, case):
+    d, jobs, run_ts = case
+    inputs = B.xml_map_inputs(jobs, run_ts)
+    outputs = B.xml_map_outputs(jobs, run_ts)
+    variables = B.xml_map_variables(jobs, run_ts)
+    assert _rows(Q.xml_map_variables(spark, d)) == Counter(variables)
+    assert set(map(tuple, Q.xml_input_to_output(spark, d).collect())) == B.xml_input_to_output(inputs, outputs)
+    assert set(map(tuple, Q.xml_unused_columns(spark, d).collect())) == B.xml_unused_columns(inputs, outputs, variables)
