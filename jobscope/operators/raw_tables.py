@@ -648,7 +648,8 @@ RAW_TABLES = {
         RawTable("job_parameter_values", ("project", "job", "name", "element_ref", "value"), mode="insert_ignore"),
         RawTable("component_schemas", ("project", "job", "component", "connector", "schema_name", "column_name")),
         RawTable("map_variables", ("project", "job", "component", "var_name")),
-        RawTable("xml_map_variables", ("project", "job", "component", "var_name"), mode="append"),
+        # Appended after removing stored rows of the same key, so that a rerun converges.
+        RawTable("xml_map_variables", ("project", "job", "component", "var_name")),
         RawTable("map_outputs", ("project", "job", "component", "output", "column_name")),
         RawTable("map_inputs", ("project", "job", "component", "flow", "column_name")),
         RawTable("xml_map_inputs", ("project", "job", "component", "flow", "xpath")),
