@@ -474,3 +474,16 @@ def xml_map_variables(jobs, run_ts):
                 rows.append((project, job, comp, e.get("name"), "tXMLMap", vt.get("name"), vt.get("sizeState"),
                              e.get("expression"), e.get("type"), run_ts))
     return keyed(rows, 4)
+
+
+def input_to_join(inputs):
+    """All (x, y) pairs of a mapper: x with a non-empty join expression, y with a non-blank one."""
+    rows = []
+    for x in inputs:
+        if not x[11]:
+            continue
+        for y in inputs:
+            if y[:3] != x[:3] or y[11] is None or not y[11].strip():
+                continue
+            rows.append((*x[:3], x[3], x[4], x[11].replace("\n", " "), x[16], cites(y[11], x[3], x[4]), y[3], y[4]))
+    return rows

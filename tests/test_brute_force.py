@@ -100,3 +100,9 @@ def test_xml_lineage(spark, case):
     assert _rows(Q.xml_map_variables(spark, d)) == Counter(variables)
     assert set(map(tuple, Q.xml_input_to_output(spark, d).collect())) == B.xml_input_to_output(inputs, outputs)
     assert set(map(tuple, Q.xml_unused_columns(spark, d).collect())) == B.xml_unused_columns(inputs, outputs, variables)
+
+
+def test_input_to_join_pairs(spark, case):
+    d, jobs, run_ts = case
+    expected = Counter(B.input_to_join(B.map_inputs(jobs, run_ts)))
+    assert _rows(Q.input_to_join(spark, d)) == expected
