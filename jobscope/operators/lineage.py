@@ -224,6 +224,11 @@ class FlatLineage:
                         newlines_to_spaces(pairs["join_expr"]).alias("join_expr"), pairs["inner_join"],
                         F.coalesce(F.col("_hit"), F.lit(False)).alias("is_joined"), pairs["join_flow"], pairs["join_column"])
 
+    def joining_inputs(self) -> DataFrame:
+        """The keys of all x in ``input_to_join``, found without pairing columns."""
+        mappers = self.inputs.filter(has_text("join_expr")).select(*K).distinct()
+        return self.inputs.filter(non_empty("join_expr")).join(mappers, K, "left_semi").select(*INPUT_KEY)
+
     def input_to_input_filter(self) -> DataFrame:
         """Input columns cited by their own flow's filter, switched on or not."""
         c = _by(self.cits, "in_filter", self.mode).filter(F.col("_mf") == F.col("k1"))
@@ -270,7 +275,7 @@ class FlatLineage:
     def used(self) -> DataFrame:
         """Distinct input keys used by an output, a filter, a join (as x) or a variable."""
         parts = [
-            self.input_to_output(), self.input_to_output_filter(), self.input_to_join(),
+            self.input_to_output(), self.input_to_output_filter(), self.joining_inputs(),
             self.input_to_input_filter(), self.input_to_variable(),
         ]
         return reduce(DataFrame.unionByName, [p.select(*INPUT_KEY) for p in parts]).distinct()

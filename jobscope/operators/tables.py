@@ -56,7 +56,7 @@ def delete_by_keys(target: DataFrame, keys: DataFrame, cols: Sequence[str], null
     k = keys.select(*cols).distinct()
     if null_safe:
         return target.join(k, _null_safe_on(target, k, cols), "left_anti")
-    return target.join(k, list(cols), "left_anti")
+    return target.join(k, list(cols), "left_anti").select(*target.columns)
 
 
 def upsert(

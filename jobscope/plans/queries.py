@@ -75,8 +75,8 @@ def latest_job_versions_lexical(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def parse_job_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One nested document per latest job version (contexts, parameters, nodes, connections, subjobs)."""
-    return _snap(spark, data_dir).jobs
+    """One nested document per loadable job file (contexts, parameters, nodes, connections, subjobs)."""
+    return _snap(spark, data_dir).all_jobs
 
 
 def last_load_date(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -128,7 +128,7 @@ def load_raw_tables(s: Snapshot, store: TableStore, parallelism: int = 4) -> dic
         details = delete_by_keys(stored_details, details, ["project", "context_group", "name"], null_safe=True).unionByName(details)
     out["context_group_details"] = store.write("context_group_details", details)
     out["context_group_docs"] = store.write("context_group_docs", A.context_group_docs(s.properties("context_properties")))
-    out["loaded_files"] = store.write("loaded_files", s.latest_job_versions())
+    out["loaded_files"] = store.write("loaded_files", s.loaded_files())
     return out
 
 

@@ -98,7 +98,8 @@ class Snapshot:
         kind_col = landings.property_kind(F.col("path")) if kind is None else kind
         def build() -> DataFrame:
             files = self.landed(table, kind_col)
-            return files.withColumn("length", F.when(F.col("content").isNotNull(), F.col("length"))).drop("content")
+            length = F.when(F.col("content").isNotNull(), F.col("length"))
+            return files.withColumns({"length": length, "content_md5": F.md5("content")}).drop("content")
 
         return self.shared(f"files:{table}", build)
 
@@ -122,6 +123,11 @@ class Snapshot:
 
         return self.shared(f"latest_jobs:{order}", build)
 
+    def loaded_files(self) -> DataFrame:
+        """``latest_job_versions`` with a digest of each file's content, to tell later whether a file changed."""
+        digests = self.file_status("job_items").select("path", "content_md5")
+        return self.latest_job_versions().join(digests, "path").select("project", "job", "version", "path", "versions", "content_md5")
+
     # -- parsed job documents ------------------------------------------------
 
     @cached_property
@@ -132,9 +138,17 @@ class Snapshot:
         mapper trees are deeper than the unrolled schema triggers a parse of
         the corpus with a deeper schema, so no tree node is ever dropped.
         """
-        latest = self.latest_job_versions()
+        return self._parsed(self.latest_job_versions())
+
+    @cached_property
+    def all_jobs(self) -> DataFrame:
+        """One parsed document per loadable job file, older versions included: project, job, version, path, doc."""
+        files = self.file_status("job_items").filter(F.col("reason").isNull())
+        return self._parsed(files.select("project", F.col("name").alias("job"), "version", "path"))
+
+    def _parsed(self, files: DataFrame) -> DataFrame:
         content = landings.latest_captures(self.table("job_items")).select("path", "content")
-        picked = latest.join(content, "path")
+        picked = files.join(content, "path")
         n = self.partitions or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
         picked = picked.select("project", "job", "version", "path", "content").repartition(n, "project", "job")
         depth = self.tree_depth

@@ -285,9 +285,6 @@ SCREENSHOT_DOCUMENT = T.StructType(
     ]
 )
 
-#: Minimal schema used only to test that a document is well-formed XML.
-WELL_FORMED_PROBE = T.StructType([T.StructField(CORRUPT, T.StringType())])
-
 #: Columns of every file landing table.
 LANDING = T.StructType(
     [

@@ -2,9 +2,9 @@
 
 Each file's first record names the columns; the separator is ';' when the
 header line holds one, else ','.  Quoted fields may hold separators,
-newlines and doubled quotes.  Records and fields are split with regular
-expressions that only cut where an even number of quotes follows, so the
-whole parse stays in Spark expressions.
+newlines and doubled quotes.  Records and fields are matched from left to
+right with possessive expressions, which never turn back, so time is linear in
+the file and the whole parse stays in Spark expressions.
 """
 
 from __future__ import annotations
@@ -12,8 +12,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Split points outside quotes: an even number of '"' follows to the end.
-_OUTSIDE_QUOTES = r'(?=(?:[^"]*"[^"]*")*[^"]*$)'
+#: One record: quoted parts, which run to the end of the text if never closed, and anything but line ends.
+_RECORD = r'(?:[^"\r\n]++|"[^"]*+(?:"|\z)|\r(?!\n))++'
+
+
+def _fields(record: Column, sep: Column) -> Column:
+    """The fields of a record as written; each is matched up to the separator behind it."""
+    pattern = F.concat(F.lit('((?:[^"'), sep, F.lit(']++|"[^"]*+(?:"|\\z))*+)'), sep)
+    return F.regexp_extract_all(F.concat(record, sep), pattern, F.lit(1))
 
 
 def _unquote(field: Column) -> Column:
@@ -25,14 +31,14 @@ def _unquote(field: Column) -> Column:
 
 def csv_cells(files: DataFrame, path: str = "path", content: str = "content") -> DataFrame:
     """One row per data record and header column: path, record_no, column_name, value (all text)."""
-    records = F.filter(F.split(F.col(content), r"\r?\n" + _OUTSIDE_QUOTES, -1), lambda r: r != "")
+    records = F.regexp_extract_all(F.col(content), F.lit(_RECORD), F.lit(0))
     f = files.select(F.col(path).alias("path"), records.alias("_records")).filter(F.size("_records") > 1)
     header = F.get(F.col("_records"), 0)
     sep = F.when(header.contains(";"), F.lit(";")).otherwise(F.lit(","))
     f = f.withColumn("_sep", sep)
-    f = f.withColumn("_header", F.split(header, F.concat(F.col("_sep"), F.lit(_OUTSIDE_QUOTES)), -1))
+    f = f.withColumn("_header", _fields(header, F.col("_sep")))
     r = f.select("path", "_sep", "_header", F.posexplode(F.slice("_records", 2, F.size("_records") - 1)).alias("_pr", "_rec"))
-    r = r.withColumn("_fields", F.split("_rec", F.concat(F.col("_sep"), F.lit(_OUTSIDE_QUOTES)), -1))
+    r = r.withColumn("_fields", _fields(F.col("_rec"), F.col("_sep")))
     c = r.select("path", "_pr", "_fields", F.posexplode("_header").alias("_pc", "_h"))
     return c.select(
         "path",

@@ -3,18 +3,21 @@
 A landing table has ``path, modified_ts, captured_ts, length, content``.
 Rows equal in ``(captured_ts, path)`` are copies of one capture.  The
 content of a path is that of its latest capture.  Files are classified by
-kind, named from their path, and checked for well-formed XML with Spark's
-own XML reader, so bad files are listed with a reason while the rest load.
+kind, named from their path, and checked for well-formed XML from the first
+character to the last, so bad files are listed with a reason while the rest load.
 """
 
 from __future__ import annotations
 
+from xml.parsers import expat
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from jobscope.functions.text import has_text
 from jobscope.functions.versions import context_identity, job_identity, path_segment
-from jobscope.schemas import CORRUPT, WELL_FORMED_PROBE, XML_OPTIONS
 
 JOB = "job"
 CONTEXT = "context"
@@ -48,12 +51,14 @@ def latest_captures(landing: DataFrame) -> DataFrame:
 
     ``captures`` counts capture rows (copies included) and ``last_captured_ts``
     is the latest capture time.  The aggregation combines map-side, so a path
-    captured very often does not gather its copies in one task.
+    captured very often does not gather its copies in one task.  A byte order
+    mark at the start of a file is not part of its content.
     """
+    content = F.when(F.startswith("content", F.lit("\ufeff")), F.substr("content", F.lit(2))).otherwise(F.col("content"))
     return landing.groupBy("path").agg(
         F.count(F.lit(1)).alias("captures"),
         F.max("captured_ts").alias("last_captured_ts"),
-        F.max_by(F.struct("content", "length", "modified_ts"), "captured_ts").alias("_latest"),
+        F.max_by(F.struct(content.alias("content"), "length", "modified_ts"), "captured_ts").alias("_latest"),
     ).select("path", "captures", "last_captured_ts", "_latest.content", "_latest.length", "_latest.modified_ts")
 
 
@@ -91,13 +96,23 @@ def with_identity(files: DataFrame) -> DataFrame:
     )
 
 
-def well_formed(content: Column) -> Column:
-    """True when non-blank ``content`` parses as one well-formed XML document (any root name).
+def is_well_formed(content: str | None) -> bool:
+    """True for one whole XML document: a single root, and only comments, instructions and white space around it.
 
-    In permissive mode the reader returns a row for every non-null input and
-    names malformed input in the corrupt-record field; the parse runs once.
+    Prefixes need no declaration.
     """
-    return F.from_xml(content, WELL_FORMED_PROBE, XML_OPTIONS)[CORRUPT].isNull()
+    parser = expat.ParserCreate("utf-8")
+    try:
+        parser.Parse((content or "").encode("utf-8"), True)
+    except expat.ExpatError:
+        return False
+    return True
+
+
+@F.pandas_udf(T.BooleanType())
+def well_formed(content: pd.Series) -> pd.Series:
+    """``is_well_formed`` for a column.  Spark's own XML reader stops at the end of the first root element."""
+    return content.map(is_well_formed)
 
 
 def reject_reason(kind: Column, content: Column, name: Column) -> Column:

@@ -1,7 +1,14 @@
 """Landing files from a directory tree."""
 
+import datetime as dt
+
+import pytest
+
+from jobscope.plans.snapshot import Snapshot
+from jobscope.schemas import LANDING
+from jobscope.sources.csv_cells import csv_cells
 from jobscope.sources.files import scan_artifacts
-from jobscope.sources.landings import classify, latest_captures
+from jobscope.sources.landings import classify, is_well_formed, latest_captures
 
 
 def test_scan_artifacts_finds_nested_files(spark, tmp_path):
@@ -23,3 +30,53 @@ def test_scan_artifacts_finds_nested_files(spark, tmp_path):
     jobs = rows.filter(rows.path.contains("/process/"))
     reasons = {r.name: r.reason for r in classify(latest_captures(jobs), "job").collect()}
     assert reasons == {"load_orders": None, "load_lines": "malformed"}
+
+
+def landing(spark, files):
+    """A landing table of made-up captures: path, content and capture day."""
+    rows = [(p, dt.datetime(2024, 1, 1), dt.datetime(2024, 1, day), len(c), c) for p, c, day in files]
+    return spark.createDataFrame(rows, LANDING)
+
+
+@pytest.mark.parametrize(
+    "content, good",
+    [
+        ("<a><b/></a>", True),
+        ('<?xml version="1.0" encoding="UTF-8"?>\n<!-- note --><a/>\n<!-- end -->\n', True),
+        ("<a><b/></a> junk", False),
+        ("<a/><b/>", False),
+        ("<a><b/></a><c", False),
+        ("<a><b></a>", False),
+        ("<x:a/>", True),
+        ("", False),
+    ],
+)
+def test_whole_text_must_be_one_document(content, good):
+    assert is_well_formed(content) is good
+
+
+def test_damaged_newest_version_falls_back_and_byte_order_marks_are_accepted(spark):
+    # Made-up job files: the newest version has text behind its root element.
+    job = '<talendfile:ProcessType xmlns:talendfile="t"/>'
+    files = [
+        ("workspace/S/process/L/S.load_0.1.item", job, 1),
+        ("workspace/S/process/L/S.load_0.2.item", "\ufeff" + job, 1),
+        ("workspace/S/process/L/S.load_0.3.item", job + " tail", 1),
+    ]
+    s = Snapshot(spark, "", tables={"job_items": landing(spark, files)})
+    assert [(r.job, r.version, r.versions) for r in s.latest_job_versions().collect()] == [("load", "0.2", 2)]
+    assert sorted(r.version for r in s.all_jobs.collect()) == ["0.1", "0.2"]
+    assert [r.version for r in s.jobs.collect()] == ["0.2"]
+
+
+def test_csv_cells_of_a_large_export(spark):
+    n = 100_000
+    text = 'name,"va""lue",note\r\n' + "".join(f'"k{i}","a, ""b""\n{i}",\n' for i in range(n)) + "\nlast"
+    cells = csv_cells(landing(spark, [("jobs.csv", text, 1), ("empty.csv", "", 1), ("semi.csv", "a;b,c\n1;;3\n", 1)]))
+    assert cells.filter("path = 'jobs.csv'").count() == 3 * (n + 1)
+    got = {(r.record_no, r.column_name): r.value for r in cells.filter(f"path <> 'jobs.csv' or record_no in (2, {n + 1})").collect()}
+    assert got == {
+        (2, "name"): "k1", (2, 'va"lue'): 'a, "b"\n1', (2, "note"): None,
+        (n + 1, "name"): "last", (n + 1, 'va"lue'): None, (n + 1, "note"): None,
+        (1, "a"): "1", (1, "b,c"): None,
+    }
