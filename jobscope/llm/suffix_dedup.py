@@ -202,27 +202,24 @@ def repeated_ranges(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     kind = dict(docs.dtypes)[id_col]
 
     def find(ids: list, texts: list[str]) -> dict[str, list]:
-        out: dict[str, list] = {"id": [], "piece": [], "zone": [], "pos": [], "first": [], "last": []}
+        """A row per piece and zone with all its places in these texts, so that common ones send few rows."""
+        places: dict[tuple[int, int], list[dict]] = {}
         for i, text in zip(ids, texts):
             data = text.encode("utf-8")
-            pos, first, last = (a.tolist() for a in anchors(data))
-            out["id"] += [i] * len(pos)
-            out["piece"] += [xxhash.xxh3_64_intdigest(data[p : p + PIECE]) - (1 << 63) for p in pos]
-            out["zone"] += [xxhash.xxh3_64_intdigest(data[a : b + LENGTH]) - (1 << 63) for a, b in zip(first, last)]
-            out["pos"] += pos
-            out["first"] += first
-            out["last"] += last
-        return out
+            for pos, first, last in zip(*(a.tolist() for a in anchors(data))):
+                key = xxhash.xxh3_64_intdigest(data[pos : pos + PIECE]) - (1 << 63), xxhash.xxh3_64_intdigest(data[first : last + LENGTH]) - (1 << 63)
+                places.setdefault(key, []).append({"id": i, "pos": pos, "first": first, "last": last})
+        return {"piece": [k[0] for k in places], "zone": [k[1] for k in places], "places": list(places.values())}
 
-    found = map_texts(docs, id_col, text_col, f"id {kind}, piece long, zone long, pos int, first int, last int", find)
+    found = map_texts(docs, id_col, text_col, f"piece long, zone long, places array<struct<id:{kind},pos:int,first:int,last:int>>", find)
     # One shuffle: all windows use the rows as they lie, by piece.
     piece, zone = Window.partitionBy("piece"), Window.partitionBy("piece", "zone")
-    found = found.repartition("piece").withColumn("same", F.count("*").over(zone)).withColumn("turn", F.row_number().over(zone.orderBy("id", "pos")))
+    found = found.repartition("piece").withColumn("same", F.sum(F.size("places")).over(zone)).withColumn("turn", F.row_number().over(zone.orderBy("places")))
     found = found.select("*", F.min("same").over(piece).alias("fewest"), F.sum((F.col("turn") == 1).cast("int")).over(piece).alias("zones"))
-    found = found.where("same > 1 or zones > 1")
-    ask = (F.col("fewest") == 1) & (F.col("zones") > 1) & (F.col("turn") == 1)
-    item = F.struct("piece", "pos", "first", "last", (F.col("same") > 1).alias("settled"), (F.col("zones") > SORTED_ZONES).alias("many"), ask.alias("ask"))
-    per_doc = found.where((F.col("same") > 1) | ask).groupBy(F.col("id").alias("in")).agg(F.collect_list(item).alias("items"))
+    found = found.where("same > 1 or (fewest = 1 and zones > 1 and turn = 1)").select("*", F.posexplode("places").alias("nth", "p"))
+    ask = (F.col("fewest") == 1) & (F.col("zones") > 1) & (F.col("turn") == 1) & (F.col("nth") == 0)
+    item = F.struct("piece", "p.pos", "p.first", "p.last", (F.col("same") > 1).alias("settled"), (F.col("zones") > SORTED_ZONES).alias("many"), ask.alias("ask"))
+    per_doc = found.groupBy(F.col("p.id").alias("in")).agg(F.collect_list(item).alias("items"))
 
     def cut(ids: list, texts: list[str], items: list) -> dict[str, list]:
         """Settled ranges, and the zones still to be compared, as text or by the hash of each string."""
