@@ -19,6 +19,7 @@ import tempfile
 import unicodedata
 from collections import Counter
 from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobscope.llm.common import map_texts, slices
+from jobscope.llm.common import map_texts, slices, store
 
 #: Frequent words compiled into the transducer; more make it larger, not the result different.
 LEXICON_WORDS = 262_144
@@ -254,26 +255,64 @@ def count_words(docs: DataFrame, tokenizer: WordTokenizer, text_col: str = "text
 
 
 def build_lexicon(docs: DataFrame, tokenizer: WordTokenizer, text_col: str = "text", size: int = LEXICON_WORDS) -> Transducer:
-    """Compile the ``size`` most frequent words of all texts (ties: by word) with their ids."""
-    top = count_words(docs, tokenizer, text_col).orderBy(F.desc("n"), "word").limit(size).collect()
+    """Compile the most frequent words of all texts, ``size`` at most, with their ids.
+
+    A histogram of the counts, in sixteen steps per doubling, tells from which
+    count on the words fit, so that no more than these reach the driver.
+    """
+    words = store(count_words(docs, tokenizer, text_col), "words").withColumn("step", F.floor(F.log2("n") * 16))
+    least, total = None, 0
+    for row in sorted(words.groupBy("step").count().collect(), reverse=True):
+        total += row["count"]
+        if total > size:
+            break
+        least = row["step"]
+    top = words.where(F.col("step") >= least).select("word").toLocalIterator() if least is not None else []
     return Transducer.compile({r["word"]: tokenizer.merge(r["word"]) for r in top})
 
 
+class Piece(NamedTuple):
+    """What a white-space piece encodes to: its ids, the same as text, and decoded."""
+
+    ids: list[int]
+    numbers: str
+    decoded: str
+
+
 class BatchEncoder:
-    """Encodes the texts of one batch; every distinct word is looked up or merged once."""
+    """Encodes the texts of one batch; every distinct word is looked up or merged once.
+
+    Pieces stay known for later batches until there are ``KNOWN_PIECES``.
+    """
+
+    KNOWN_PIECES = 400_000
 
     def __init__(self, tokenizer: WordTokenizer, lexicon: Transducer):
         self.tokenizer, self.lexicon = tokenizer, lexicon
+        self.known: dict[str, Piece] = {}
 
-    def pieces(self, texts: list[str]) -> tuple[list[list[str]], dict[str, list[int]]]:
-        """Each text's white-space pieces, and the ids of each distinct piece."""
+    def pieces(self, texts: list[str]) -> tuple[list[list[str]], dict[str, Piece]]:
+        """Each text's white-space pieces, and what each distinct piece encodes to."""
         tok = self.tokenizer
         split = [tok.chunks(t) for t in texts]
-        distinct = dict.fromkeys(itertools.chain.from_iterable(split))
-        words = {p: tok.words(p) for p in distinct if p not in tok.special}
-        todo = list(dict.fromkeys(itertools.chain.from_iterable(words.values())))
-        ids = {w: tok.merge(w) if i is None else i for w, i in zip(todo, self.lexicon.lookup(todo))}
-        return split, {p: list(itertools.chain.from_iterable([ids[w] for w in words[p]])) if p in words else [tok.special[p]] for p in distinct}
+        if len(self.known) > self.KNOWN_PIECES:
+            self.known = {}
+        new = set(itertools.chain.from_iterable(split)).difference(self.known)
+        words = {p: tok.words(p) for p in new if p not in tok.special}
+        todo = list(set(itertools.chain.from_iterable(words.values())))
+        of_word = {w: self._piece(tok.merge(w) if i is None else i) for w, i in zip(todo, self.lexicon.lookup(todo))}
+        for p, own in words.items():
+            if len(own) == 1:
+                self.known[p] = of_word[own[0]]
+            else:
+                parts = [of_word[w] for w in own]
+                ids = [i for part in parts for i in part.ids]
+                self.known[p] = Piece(ids, " ".join([part.numbers for part in parts]), " ".join([part.decoded for part in parts]))
+        self.known.update({p: self._piece([tok.special[p]]) for p in new if p in tok.special})
+        return split, self.known
+
+    def _piece(self, ids: list[int]) -> Piece:
+        return Piece(ids, " ".join(map(str, ids)), self.tokenizer.decode(ids))
 
 
 def _encoder(tokenizer, lexicon):
@@ -297,7 +336,7 @@ def encode(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_co
 
     def run(ids: list, texts: list[str]) -> dict[str, list]:
         split, known = get().pieces(texts)
-        out = [list(itertools.chain.from_iterable(map(known.__getitem__, s))) for s in split]
+        out = [[i for p in s for i in known[p].ids] for s in split]
         return {"id": ids, "n_tokens": list(map(len, out)), "ids": out}
 
     kind = dict(docs.dtypes)[id_col]
@@ -314,17 +353,15 @@ def round_trip_digests(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_
 
     def run(ids: list, texts: list[str]) -> dict[str, list]:
         split, known = get().pieces(texts)
-        known = {p: i for p, i in known.items() if i}  # a piece may hold no word
-        split = [[p for p in s if p in known] for s in split] if len(known) else [[] for _ in split]
-        numbers = {p: " ".join(map(str, i)) for p, i in known.items()}
-        decoded = {p: get().tokenizer.decode(i) for p, i in known.items()}
-        digest = lambda table, s: hashlib.sha256(" ".join(map(table.__getitem__, s)).encode("utf-8")).hexdigest()
-        return {
-            "id": ids,
-            "n_tokens": [sum(len(known[p]) for p in s) for s in split],
-            "ids_sha256": [digest(numbers, s) for s in split],
-            "decoded_sha256": [digest(decoded, s) for s in split],
-        }
+        out: dict[str, list] = {"id": ids, "n_tokens": [], "ids_sha256": [], "decoded_sha256": []}
+        for s in split:
+            found = [known[p] for p in s]
+            numbers = " ".join([f.numbers for f in found if f.numbers])
+            decoded = " ".join([f.decoded for f in found if f.numbers])
+            out["n_tokens"].append(numbers.count(" ") + 1 if numbers else 0)
+            out["ids_sha256"].append(hashlib.sha256(numbers.encode("ascii")).hexdigest())
+            out["decoded_sha256"].append(hashlib.sha256(decoded.encode("utf-8")).hexdigest())
+        return out
 
     kind = dict(docs.dtypes)[id_col]
     return map_texts(docs, id_col, text_col, f"id {kind}, n_tokens long, ids_sha256 string, decoded_sha256 string", run).withColumnRenamed("id", id_col)
