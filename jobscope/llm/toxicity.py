@@ -77,7 +77,8 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     known = known.groupBy(F.col(id_col).alias("of")).agg((F.max(label_col) > 0).cast("int").alias("label"))
     order = F.xxhash64(F.lit(seed), "of")
     sample = known.where("label = 1").orderBy(order, "of").limit(SAMPLE_PER_CLASS).union(known.where("label = 0").orderBy(order, "of").limit(SAMPLE_PER_CLASS))
-    rows = docs.join(F.broadcast(sample), F.col(id_col) == F.col("of")).select("of", F.col("label"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    rows = texts.join(F.broadcast(sample), F.col("id") == F.col("of")).select("of", "label", "text")
 
     def learn(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         frame = pd.concat([*frames, pd.DataFrame({"of": [], "label": [], "text": []})]).sort_values(["of", "text"])
