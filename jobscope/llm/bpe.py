@@ -11,6 +11,7 @@ once.  Words it lacks are merged from the merge list, with the same result.
 
 from __future__ import annotations
 
+import gc
 import hashlib
 import itertools
 import json
@@ -19,7 +20,7 @@ import tempfile
 import unicodedata
 from collections import Counter
 from collections.abc import Iterable, Iterator
-from typing import NamedTuple
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -241,11 +242,12 @@ def count_words(docs: DataFrame, tokenizer: WordTokenizer, text_col: str = "text
 
         for batch in batches:
             for part in slices(batch):
-                pieces = Counter(itertools.chain.from_iterable(tok.chunks(t) for t in part.column("text").to_pylist()))
-                for piece, n in pieces.items():
-                    if piece not in tok.special:
-                        for word in tok.words(piece):
-                            total[word] += n
+                with _no_cycle_search():
+                    pieces = Counter(itertools.chain.from_iterable(tok.chunks(t) for t in part.column("text").to_pylist()))
+                    for piece, n in pieces.items():
+                        if piece not in tok.special:
+                            for word in tok.words(piece):
+                                total[word] += n
                 if len(total) > 500_000:
                     yield flush()
         yield flush()
@@ -271,48 +273,57 @@ def build_lexicon(docs: DataFrame, tokenizer: WordTokenizer, text_col: str = "te
     return Transducer.compile({r["word"]: tokenizer.merge(r["word"]) for r in top})
 
 
-class Piece(NamedTuple):
-    """What a white-space piece encodes to: its ids, the same as text, and decoded."""
-
-    ids: list[int]
-    numbers: str
-    decoded: str
+@contextmanager
+def _no_cycle_search() -> Iterator[None]:
+    """Hold the garbage collector's search for cycles: word tables have none, yet it walks them again and again as they grow."""
+    on = gc.isenabled()
+    gc.disable()
+    try:
+        yield
+    finally:
+        if on:
+            gc.enable()
 
 
 class BatchEncoder:
     """Encodes the texts of one batch; every distinct word is looked up or merged once.
 
-    Pieces stay known for later batches until there are ``KNOWN_PIECES``.
+    ``numbers`` and ``decoded`` hold what each white-space piece encodes to, as
+    decimal ids and as tokens, both joined by a space.  Pieces stay known for
+    later batches until there are ``KNOWN_PIECES``.
     """
 
-    KNOWN_PIECES = 400_000
+    KNOWN_PIECES = 600_000
 
     def __init__(self, tokenizer: WordTokenizer, lexicon: Transducer):
         self.tokenizer, self.lexicon = tokenizer, lexicon
-        self.known: dict[str, Piece] = {}
+        self.numbers: dict[str, str] = {}
+        self.decoded: dict[str, str] = {}
 
-    def pieces(self, texts: list[str]) -> tuple[list[list[str]], dict[str, Piece]]:
-        """Each text's white-space pieces, and what each distinct piece encodes to."""
+    def pieces(self, texts: list[str]) -> list[list[str]]:
+        """Each text's white-space pieces, all of which are known afterwards."""
         tok = self.tokenizer
         split = [tok.chunks(t) for t in texts]
-        if len(self.known) > self.KNOWN_PIECES:
-            self.known = {}
-        new = set(itertools.chain.from_iterable(split)).difference(self.known)
-        words = {p: tok.words(p) for p in new if p not in tok.special}
-        todo = list(set(itertools.chain.from_iterable(words.values())))
-        of_word = {w: self._piece(tok.merge(w) if i is None else i) for w, i in zip(todo, self.lexicon.lookup(todo))}
-        for p, own in words.items():
-            if len(own) == 1:
-                self.known[p] = of_word[own[0]]
-            else:
-                parts = [of_word[w] for w in own]
-                ids = [i for part in parts for i in part.ids]
-                self.known[p] = Piece(ids, " ".join([part.numbers for part in parts]), " ".join([part.decoded for part in parts]))
-        self.known.update({p: self._piece([tok.special[p]]) for p in new if p in tok.special})
-        return split, self.known
-
-    def _piece(self, ids: list[int]) -> Piece:
-        return Piece(ids, " ".join(map(str, ids)), self.tokenizer.decode(ids))
+        if len(self.numbers) > self.KNOWN_PIECES:
+            self.numbers, self.decoded = {}, {}
+        with _no_cycle_search():
+            new = set(itertools.chain.from_iterable(split)).difference(self.numbers)
+            words = {p: tok.words(p) for p in new if p not in tok.special}
+            todo = list(set(itertools.chain.from_iterable(words.values())))
+            ids = [tok.merge(w) if i is None else i for w, i in zip(todo, self.lexicon.lookup(todo))]
+            numbers = dict(zip(todo, [" ".join(map(str, i)) for i in ids]))
+            decoded = dict(zip(todo, map(tok.decode, ids)))
+            for p, own in words.items():
+                self.numbers[p] = joined(numbers, own)
+                self.decoded[p] = joined(decoded, own)
+            for p in new.intersection(tok.special):
+                self.numbers[p], self.decoded[p] = str(tok.special[p]), p
+        return split
+
+
+def joined(of: dict[str, str], parts: list[str]) -> str:
+    """What ``parts`` stand for, joined by a space; parts without tokens leave none."""
+    return of[parts[0]] if len(parts) == 1 else " ".join(filter(None, map(of.__getitem__, parts)))
 
 
 def _encoder(tokenizer, lexicon):
@@ -335,8 +346,8 @@ def encode(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_co
     get = _broadcast_encoder(docs, tokenizer_file, text_col)
 
     def run(ids: list, texts: list[str]) -> dict[str, list]:
-        split, known = get().pieces(texts)
-        out = [[i for p in s for i in known[p].ids] for s in split]
+        encoder = get()
+        out = [np.fromstring(joined(encoder.numbers, s), np.int32, sep=" ") for s in encoder.pieces(texts)]
         return {"id": ids, "n_tokens": list(map(len, out)), "ids": out}
 
     kind = dict(docs.dtypes)[id_col]
@@ -352,12 +363,10 @@ def round_trip_digests(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_
     get = _broadcast_encoder(docs, tokenizer_file, text_col)
 
     def run(ids: list, texts: list[str]) -> dict[str, list]:
-        split, known = get().pieces(texts)
+        encoder = get()
         out: dict[str, list] = {"id": ids, "n_tokens": [], "ids_sha256": [], "decoded_sha256": []}
-        for s in split:
-            found = [known[p] for p in s]
-            numbers = " ".join([f.numbers for f in found if f.numbers])
-            decoded = " ".join([f.decoded for f in found if f.numbers])
+        for s in encoder.pieces(texts):
+            numbers, decoded = joined(encoder.numbers, s), joined(encoder.decoded, s)
             out["n_tokens"].append(numbers.count(" ") + 1 if numbers else 0)
             out["ids_sha256"].append(hashlib.sha256(numbers.encode("ascii")).hexdigest())
             out["decoded_sha256"].append(hashlib.sha256(decoded.encode("utf-8")).hexdigest())
