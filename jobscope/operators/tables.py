@@ -27,7 +27,7 @@ def _null_safe_on(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Col
 def keep_last(rows: DataFrame, keys: Sequence[str], order: str = ORDER) -> DataFrame:
     """One row per key: the row with the greatest ``order`` (later in document order wins).
 
-    A hash aggregation with map-side combining; ``order`` is dropped.
+    An aggregation with map-side combining; ``order`` is dropped.
     """
     keys = list(keys)
     others = [c for c in rows.columns if c not in keys and c != order]

@@ -189,16 +189,22 @@ class Snapshot:
         return parse_screenshot_documents(files).select("project", F.col("name").alias("job"), "version", "path", "images")
 
 
-_SNAPSHOTS: dict[tuple, Snapshot] = {}
+_SNAPSHOTS: dict[tuple, tuple[tuple, Snapshot]] = {}
+
+
+def landed_state(spark: SparkSession, data_dir: str) -> tuple:
+    """Changes when a table file of ``data_dir`` is added, removed or written again.  Lists files without reading them."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet").load(data_dir)
+    mark = F.xxhash64("path", "modificationTime", "length").cast("decimal(38,0)")
+    return tuple(files.agg(F.count("*"), F.sum(mark)).first())
 
 
 def snapshot(spark: SparkSession, data_dir: str, **options) -> Snapshot:
-    """The snapshot of ``data_dir`` for this Spark application (parsed once, then reused)."""
-    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"), tuple(sorted(options.items())))
+    """The snapshot of ``data_dir``, parsed once per Spark application and anew when its table files change."""
     if "tables" in options:
         return Snapshot(spark, data_dir, **options)
-    snap = _SNAPSHOTS.get(key)
-    if snap is None:
-        snap = Snapshot(spark, data_dir, **options)
-        _SNAPSHOTS[key] = snap
-    return snap
+    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"), tuple(sorted(options.items())))
+    state = landed_state(spark, data_dir)
+    if key not in _SNAPSHOTS or _SNAPSHOTS[key][0] != state:
+        _SNAPSHOTS[key] = state, Snapshot(spark, data_dir, **options)
+    return _SNAPSHOTS[key][1]

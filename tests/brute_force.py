@@ -487,3 +487,62 @@ def input_to_join(inputs):
                 continue
             rows.append((*x[:3], x[3], x[4], x[11].replace("\n", " "), x[16], cites(y[11], x[3], x[4]), y[3], y[4]))
     return rows
+
+
+def context_group_details(context_items, run_ts):
+    """From all variables: the comment of the last environment that defines each."""
+    return keyed([(r[0], r[1], r[3], r[8], run_ts) for r in _every_context_variable(context_items)], 3)
+
+
+def _every_context_variable(context_items):
+    for (project, group), root in _latest_by(latest_captures(context_items), context_identity).items():
+        for env in ([root] if root.tag == CONTEXT_TYPE else []) + root.findall(CONTEXT_TYPE):
+            for v in env.findall("contextParameter"):
+                yield (project, group, env.get("name"), v.get("name"), None, None, None, None, v.get("comment"))
+
+
+DOC_ATTRIBUTES = ("purpose", "description", "version", "statusCode", "item", "displayName")
+
+
+def _latest_docs(property_files, contexts):
+    """(project, name, path, Property elements) of the latest documentation files of one kind."""
+    captures = {p: c for p, c in latest_captures(property_files).items() if (p.split("/")[2:3] == ["context"]) == contexts}
+    ident = context_identity if contexts else lambda p: job_identity(p, ".properties")
+    best = {}
+    for path, content in captures.items():
+        project, name, version = ident(path)
+        root = parse(content)
+        if root is None or (not contexts and not name):
+            continue
+        rank = version_sort_key(version)
+        held = best.get((project, name))
+        if held is None or rank > held[0] or (rank == held[0] and path < held[1]):
+            best[(project, name)] = (rank, path, root)
+    return [(*key, path, [e for e in root.iter() if e.tag.endswith("}Property")]) for key, (_, path, root) in best.items()]
+
+
+def context_group_docs(property_files):
+    rows = []
+    for project, _, _, elements in sorted(_latest_docs(property_files, True), key=lambda r: r[2]):
+        rows += [(project, e.get("label"), *map(e.get, DOC_ATTRIBUTES), e.get("id")) for e in elements]
+    return keyed(rows, 2)
+
+
+def job_docs(property_files):
+    return [(project, job, *map(found[0].get, DOC_ATTRIBUTES)) for project, job, _, found in _latest_docs(property_files, False) if found]
+
+
+def library_imports(parameters):
+    return [
+        (project, job, component, name, value, run_ts)
+        for project, job, component, name, _, _, _, value, run_ts in parameters
+        if name in ("IMPORT", "LIBRARY") and ("Java" in component or "tLibraryLoad" in component) and value is not None and "//" not in value
+    ]
+
+
+def job_routines(jobs, run_ts):
+    found = {}
+    for (project, job), (_, _, root, _) in jobs.items():
+        for r in root.findall("parameters/routinesParameter"):
+            found[(project, job, r.get("id"), r.get("name"), run_ts)] = True
+    return list(found)

@@ -106,3 +106,23 @@ def test_input_to_join_pairs(spark, case):
     d, jobs, run_ts = case
     expected = Counter(B.input_to_join(B.map_inputs(jobs, run_ts)))
     assert _rows(Q.input_to_join(spark, d)) == expected
+
+
+def test_documentation(spark, case):
+    d, _, run_ts = case
+    docs = _read(d, "property_files")
+    assert _rows(Q.context_group_docs(spark, d)) == Counter(B.context_group_docs(docs))
+    assert _rows(Q.job_docs(spark, d)) == Counter(B.job_docs(docs))
+    assert _rows(Q.context_group_details(spark, d)) == Counter(B.context_group_details(_read(d, "context_items"), run_ts))
+
+
+def test_tables_picked_from_parameters(spark, case):
+    d, jobs, run_ts = case
+    parameters = B.component_parameters(jobs, run_ts)
+    assert _rows(Q.library_imports(spark, d)) == Counter(B.library_imports(parameters))
+    assert _rows(Q.joblet_uses(spark, d)) == Counter(r for r in parameters if r[7] == "Joblets")
+    settings = {"JOB_RUN_VM_ARGUMENTS", "JOB_RUN_VM_ARGUMENTS_OPTION", "SCREEN_OFFSET_X", "SCREEN_OFFSET_Y"}
+    assert _rows(Q.job_runtime_settings(spark, d)) == Counter(
+        (project, job, name, field, *rest) for project, job, field, name, *rest in B.job_parameters(jobs, run_ts) if name in settings
+    )
+    assert _rows(Q.job_routines(spark, d)) == Counter(B.job_routines(jobs, run_ts))
