@@ -108,7 +108,7 @@ def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
     alone = rows.where(~F.col("maybe")).select("id", F.col("id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), "sha")
     some = rows.where("maybe")
-    # max over (length, order that falls with the id) is a map-side combining aggregation
+    # The longest text of a group first, then the smallest id of that length: both combine before the shuffle.
     groups = some.groupBy(F.col("sha").alias("of")).agg(F.count("*").alias("group_size"), F.max("chars").alias("most"))
     longest = some.groupBy(F.col("sha").alias("by"), "chars").agg(F.min("id").alias("keep_id"))
     groups = groups.join(longest, (F.col("of") == F.col("by")) & (F.col("most") == F.col("chars"))).select("of", "group_size", "keep_id")
