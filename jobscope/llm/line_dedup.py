@@ -11,7 +11,7 @@ deleted, and windows that overlap merge into whole runs.
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, deque
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -25,21 +25,25 @@ MIN_WORDS = 50
 
 
 def windows(hashes: list[int], words: list[int], min_words: int) -> Iterator[tuple[int, int, int]]:
-    """(first line, line after the last, selected line) of every window; of equal smallest hashes the first is selected."""
-    past = total = 0
-    chosen = -1
-    for first in range(len(hashes)):
-        while past < len(hashes) and total < min_words:
-            total += words[past]
-            if chosen < first or hashes[past] < hashes[chosen]:
-                chosen = past
-            past += 1
+    """(first line, line after the last, selected line) of every window; of equal smallest hashes the first is selected.
+
+    Lines without words neither start nor end a window and are not selected.
+    """
+    full = [i for i, n in enumerate(words) if n]
+    lowest: deque[int] = deque()  # lines of the window that no later line of it undercuts
+    at = total = 0
+    for first in full:
+        while at < len(full) and total < min_words:
+            total += words[full[at]]
+            while lowest and hashes[lowest[-1]] > hashes[full[at]]:
+                lowest.pop()
+            lowest.append(full[at])
+            at += 1
         if total < min_words:
             return
-        if chosen < first:
-            chosen = min(range(first, past), key=hashes.__getitem__)
-        if words[first]:
-            yield first, past, chosen
+        while lowest[0] < first:
+            lowest.popleft()
+        yield first, full[at - 1] + 1, lowest[0]
         total -= words[first]
 
 

@@ -111,6 +111,22 @@ def test_later_runs_of_lines_go(docs):
     assert kept.columns == docs.columns and {r.doc_id: r.text for r in kept.collect()} == want
 
 
+def test_every_window_selects_its_smallest_hash():
+    rng = np.random.default_rng(3)
+    for _ in range(200):
+        hashes, words = rng.integers(0, 9, 30).tolist(), rng.integers(0, 20, 30).tolist()
+        for first, past, chosen in line_dedup.windows(hashes, words, 50):
+            assert chosen == min((i for i in range(first, past) if words[i]), key=hashes.__getitem__)
+
+
+def test_short_passage_behind_different_lines(spark):
+    line = lambda name: " ".join(f"{name}{i}" for i in range(13))
+    shared = [line(c) for c in "abcd"]
+    texts = [text for k in range(40) for text in ("\n".join([line(f"x{k}y"), *(s + str(k) for s in shared)]), "\n".join([*(s + str(k) for s in shared), line(f"z{k}y")]))]
+    kept = {r.doc_id: r.text for r in line_dedup.drop_repeated_runs(documents(spark, texts)).collect()}
+    assert kept == {i: line(f"z{i // 2}y") if i % 2 else t for i, t in enumerate(texts)}
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     for result in (exact_dedup.duplicate_groups, suffix_dedup.repeated_bytes, simhash.near_duplicate_groups, simhash.keep_one_per_group, line_dedup.drop_repeated_runs):
