@@ -4,9 +4,11 @@ A window is the shortest run of lines from a given line on that holds
 ``MIN_WORDS`` words.  Each window selects the line with the smallest hash as its
 fingerprint, so two texts that share a run of that many words share a
 fingerprint.  Fingerprints that occur in one place only are dropped.  Around the
-others the match is extended both ways, to every window that selected them, and
-windows with equal lines are joined on their first position.  All later ones are
-deleted, and windows that overlap merge into whole runs.
+others the match is extended both ways, to every stretch whose window selected
+them, and stretches with equal lines are joined on their first position.  All
+later ones are deleted.  Stretches are the windows and the shortest runs of as
+many words that end at a given line, so together they cover repeated runs from
+their first line with words to their last.
 """
 
 from __future__ import annotations
@@ -47,6 +49,22 @@ def windows(hashes: list[int], words: list[int], min_words: int) -> Iterator[tup
         total -= words[first]
 
 
+def stretches(hashes: list[int], words: list[int], min_words: int) -> Iterator[tuple[int, int, int]]:
+    """(first line, line after the last, selected line) of every window and of its extensions.
+
+    A window is extended to each line with words that comes before the end of
+    the next window, and over lines without words that part it from the next.
+    Any run of ``min_words`` words is the union of the stretches inside it, and
+    equal runs have equal stretches.  There are fewer than three per line.
+    """
+    found = [*windows(hashes, words, min_words)]
+    for (first, past, chosen), (after, end, _) in zip(found, [*found[1:], (0, len(words) + 1, 0)]):
+        yield first, past, chosen
+        for last in range(past, end if after > past else end - 1):
+            if words[last]:
+                yield first, last + 1, chosen
+
+
 def _lines(text: str) -> tuple[list[int], list[int]]:
     """Signed hash and word count of every line, white space at its ends aside."""
     lines = [line.strip() for line in text.split("\n")]
@@ -54,8 +72,10 @@ def _lines(text: str) -> tuple[list[int], list[int]]:
 
 
 def repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = MIN_WORDS) -> DataFrame:
-    """(id, first, past): line ranges of windows whose lines occurred before, in order of id and line.
+    """(id, first, past): line ranges whose lines occurred before, in order of id and line.
 
+    They cover every run of ``min_words`` words or more that occurred before,
+    from its first line with words to its last, and nothing else.
     Only documents with such runs appear.  Rows without an id are not searched;
     rows that repeat an id are one document and must have equal texts.
     """
@@ -78,7 +98,7 @@ def repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         out: dict[str, list] = {"id": [], "first": [], "past": [], "lines": []}
         for i, h, w, marks in zip(ids, hashes, words, shared):
             marks = set(marks)
-            for first, past, chosen in windows(h, w, min_words):
+            for first, past, chosen in stretches(h, w, min_words):
                 if h[chosen] in marks:
                     digest = xxhash.xxh3_128_digest(b"".join([x.to_bytes(8, "little", signed=True) for x in h[first:past]]))
                     for name, value in zip(out, (i, first, past, digest)):
@@ -86,7 +106,7 @@ def repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         return out
 
     found = lines.join(shared, F.col("id") == F.col("in")).withColumn("text", F.lit(""))
-    found = store(map_texts(found, "id", "text", f"id {kind}, first int, past int, lines binary", extend, keep=("hashes", "words", "shared")), "windows")
+    found = store(map_texts(found, "id", "text", f"id {kind}, first int, past int, lines binary", extend, keep=("hashes", "words", "shared")), "stretches")
     earliest = found.groupBy(F.col("lines").alias("as")).agg(F.min(F.struct("id", "first")).alias("at"), F.count("*").alias("n")).where("n > 1")
     later = found.join(earliest, F.col("lines") == F.col("as")).where(F.struct("id", "first") != F.col("at"))
     return later.select(F.col("id").alias(id_col), "first", "past")

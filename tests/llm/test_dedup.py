@@ -1,6 +1,7 @@
 """Deduplication operators against plain statements of their rules."""
 
 import hashlib
+import random
 import re
 from collections import Counter, defaultdict
 
@@ -93,22 +94,40 @@ def test_no_close_pair_is_missed(spark, distance):
     assert set(map(tuple, simhash.close_pairs(spark.createDataFrame([(m,) for m in marks], "fp long"), distance).collect())) == want
 
 
-def test_later_runs_of_lines_go(docs):
+def without_later_runs(texts):
+    """Texts by number, without any run of 50 words or more, from a line with words to another, that occurred before."""
     seen, want = set(), {}
-    for i, text in enumerate(TEXTS):
+    for i, text in enumerate(texts):
         lines = (text or "").split("\n")
         gone = set()
         for a in range(len(lines)):
-            b = next((b for b in range(a + 1, len(lines) + 1) if sum(len(x.split()) for x in lines[a:b]) >= 50), None)
-            if b and lines[a].split():
-                run = tuple(x.strip() for x in lines[a:b])
-                gone |= set(range(a, b)) if run in seen else set()
-                seen.add(run)
+            for b in range(a + 1, len(lines) + 1):
+                if lines[a].split() and lines[b - 1].split() and sum(len(x.split()) for x in lines[a:b]) >= 50:
+                    run = tuple(x.strip() for x in lines[a:b])
+                    gone |= set(range(a, b)) if run in seen else set()
+                    seen.add(run)
         left = "\n".join(x for k, x in enumerate(lines) if k not in gone)
         if not gone or left.strip():
             want[i] = left if gone else text
+    return want
+
+
+def test_later_runs_of_lines_go(docs):
     kept = line_dedup.drop_repeated_runs(docs)
-    assert kept.columns == docs.columns and {r.doc_id: r.text for r in kept.collect()} == want
+    assert kept.columns == docs.columns and {r.doc_id: r.text for r in kept.collect()} == without_later_runs(TEXTS)
+
+
+def test_repeated_runs_go_to_their_last_line(spark):
+    rnd = random.Random(5)
+    line = lambda k: " ".join(str(rnd.random()) for _ in range(k))
+    pool = [line(k) for k in (60, 40, 9, 55, 20, 30, 1, 70)] + ["", " "]
+    texts = ["\n".join([line(3), *pool[:2], line(60)]), "\n".join([line(4), *pool[:2], line(70)])]
+    for _ in range(150):
+        at = rnd.randrange(len(pool))
+        texts.append("\n".join([line(rnd.randint(1, 60)), *(pool[at:] + pool)[: rnd.randint(1, 6)], *rnd.choices(pool, k=rnd.randint(0, 3)), line(5)]))
+    want = without_later_runs(texts)
+    assert want[1] == "\n".join([texts[1].split("\n")[0], texts[1].split("\n")[-1]])
+    assert {r.doc_id: r.text for r in line_dedup.drop_repeated_runs(documents(spark, texts)).collect()} == want
 
 
 def test_every_window_selects_its_smallest_hash():
