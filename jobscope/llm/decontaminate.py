@@ -219,24 +219,35 @@ def remove_leaks(
 
     A document is dropped when leaked words make up more than ``max_coverage``
     of it.  Clean documents pass through as they are, null and empty texts too.
-    Blocks of items are applied in turn, each to what the ones before left.
+    Coverage is judged, and texts are cut, once the passages of all items are known.
     """
     sc = docs.sparkSession.sparkContext
+    mark = "_" * max(map(len, docs.columns)) + "spans"  # longer than any column's name
+    marked = docs.withColumn(mark, F.array().cast("array<struct<first:int,past:int>>"))
     for automaton in item_blocks(items, window, text_col="text", block_words=block_words):
         shared = sc.broadcast(automaton)
 
-        def run(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
+        def find(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                column = batch.schema.get_field_index(text_col)
                 for part in slices(batch, text_col):
-                    out, stay = [], []
-                    for text in part.column(column).to_pylist():
-                        words = words_of(text or "")
-                        spans, _ = shared.value.match(words)
-                        stay.append(sum(b - a for a, b in spans) <= max_coverage * len(words))
-                        out.append(_cut(text, spans) if spans and stay[-1] else text)
-                    part = part.set_column(column, part.schema.field(column), pa.array(out, part.schema.field(column).type))
-                    yield part.filter(pa.array(stay, pa.bool_()))
-
-        docs = docs.mapInArrow(run, docs.schema)
-    return docs
+                    spans = part.column(mark).to_pylist()
+                    for known, text in zip(spans, part.column(text_col).to_pylist()):
+                        known += [{"first": a, "past": b} for a, b in shared.value.match(words_of(text or ""))[0]]
+                    column = part.schema.get_field_index(mark)
+                    yield part.set_column(column, part.schema.field(column), pa.array(spans, part.schema.field(column).type))
+
+        marked = marked.mapInArrow(find, marked.schema)
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            column = batch.schema.get_field_index(text_col)
+            for part in slices(batch, text_col):
+                out, stay = [], []
+                for text, found in zip(part.column(column).to_pylist(), part.column(mark).to_pylist()):
+                    spans = _merged([(s["first"], s["past"]) for s in found])
+                    stay.append(not spans or sum(b - a for a, b in spans) <= max_coverage * len(words_of(text)))
+                    out.append(_cut(text, spans) if spans and stay[-1] else text)
+                part = part.set_column(column, part.schema.field(column), pa.array(out, part.schema.field(column).type))
+                yield part.drop_columns([mark]).filter(pa.array(stay, pa.bool_()))
+
+    return marked.mapInArrow(cut, docs.schema)

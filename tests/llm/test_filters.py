@@ -49,6 +49,17 @@ def test_leaked_passages_are_cut_and_clean_texts_stay(spark):
     assert decontaminate.remove_leaks(documents(spark, texts), items.where("false")).count() == 5
 
 
+@pytest.mark.parametrize("block_words", [10, 100_000])
+def test_coverage_counts_the_passages_of_all_items(spark, block_words):
+    words = lambda name, n: " ".join(f"{name}{i}" for i in range(n))
+    a, b, rest = words("a", 12), words("b", 12), words("r", 16)
+    # Made-up items; the last two overlap in four words.
+    items = [a, b, words("c", 12), " ".join([*words("c", 12).split()[8:], words("d", 8)])]
+    texts = [f"{a} {rest} {b}", f"{a} {rest}", f"{rest} {words('c', 12)} {words('d', 8)} {rest}"]
+    kept = decontaminate.remove_leaks(documents(spark, texts), spark.createDataFrame(list(enumerate(items)), "item_id long, text string"), block_words=block_words)
+    assert {r.doc_id: r.text for r in kept.collect()} == {1: f" {rest}", 2: f"{rest}  {rest}"}
+
+
 def test_language_of_held_out_documents(corpus):
     docs, _ = corpus
     known = language.learn_dictionaries(docs.where("doc_id % 4 <> 2"))
