@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from jobscope.llm.common import map_texts, slices
 
-#: Labelled texts per language that its dictionary is drawn from, at most, and the dictionary's size.
+#: Different labelled texts per language that its dictionary is drawn from, at most, and the dictionary's size.
 SAMPLE_TEXTS = 400
 DICTIONARY_BYTES = 1 << 17
 #: Long texts are compressed in pieces, so that each piece leans on the dictionary and not on the text before it.
@@ -38,18 +38,21 @@ def letters_of(text: str) -> bytes:
 
 
 def learn_dictionaries(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", seed: int = 0) -> dict[str, bytes]:
-    """A dictionary per language from at most ``SAMPLE_TEXTS`` texts each, chosen by a seeded hash.
+    """A dictionary per language from at most ``SAMPLE_TEXTS`` different texts each, chosen by a seeded hash.
 
-    Rows without text or language are left out.  The sample is bounded by the
-    number of languages, however many rows one of them has.
+    Rows without text or language are left out, and copies count once.  The
+    sample is bounded by the number of languages, however many rows one of them has.
     """
     rows = labelled.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).where("lang is not null and text is not null")
-    share = rows.groupBy("lang").agg((F.lit(4.0 * SAMPLE_TEXTS) / F.count("*")).alias("share")).withColumnRenamed("lang", "of")
-    order = F.xxhash64(F.lit(seed), "text")
-    near = rows.join(F.broadcast(share), F.col("lang") == F.col("of")).where(F.shiftrightunsigned(order, 11) / float(1 << 53) <= F.col("share"))
-    place = F.row_number().over(Window.partitionBy("lang").orderBy(order))
+    rows = rows.withColumn("order", F.xxhash64(F.lit(seed), "text"))
+    different = rows.select(F.col("lang").alias("of"), F.col("order").alias("at")).distinct()
+    share = different.groupBy(F.col("of").alias("in")).agg((F.lit(4.0 * SAMPLE_TEXTS) / F.count("*")).alias("share"))
+    near = different.join(F.broadcast(share), F.col("of") == F.col("in")).where(F.shiftrightunsigned("at", 11) / float(1 << 53) <= F.col("share"))
+    place = F.row_number().over(Window.partitionBy("of").orderBy("at"))
+    chosen = near.select("of", "at", place.alias("place")).where(F.col("place") <= SAMPLE_TEXTS)
     part = F.substring("text", 1, 2 * DICTIONARY_BYTES // SAMPLE_TEXTS)  # many texts give a better dictionary than a few long ones
-    sample = near.withColumn("place", place).where(F.col("place") <= SAMPLE_TEXTS).select("lang", part.alias("text")).orderBy("lang", "place")
+    found = rows.join(F.broadcast(chosen), (F.col("lang") == F.col("of")) & (F.col("order") == F.col("at")))
+    sample = found.groupBy("lang", "place").agg(F.min(part).alias("text")).orderBy("lang", "place")
     texts: dict[str, list[bytes]] = {}
     for row in sample.collect():
         texts.setdefault(row["lang"], []).append(letters_of(row["text"]))

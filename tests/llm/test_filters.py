@@ -68,6 +68,14 @@ def test_language_of_held_out_documents(corpus):
     assert found.where("score < 0 or score > 1").count() == 0
 
 
+def test_copies_count_once_in_dictionaries(spark):
+    texts = [f"text {'abcdefghij'[i]} of many copies" for i in range(10)]
+    copies = spark.range(40_000).select(F.element_at(F.array(*map(F.lit, texts)), (F.col("id") % 10 + 1).cast("int")).alias("text"), F.lit("xx").alias("lang"))
+    for seed in range(3):
+        known = language.learn_dictionaries(copies, seed=seed)
+        assert len(known["xx"]) == len(" ".join(texts)) and all(t.encode() in known["xx"] for t in texts)
+
+
 def test_texts_without_letters_have_no_language(spark, corpus):
     known = language.learn_dictionaries(corpus[0])
     docs = documents(spark, [None, "", "12 + 3!", "x"])
