@@ -20,9 +20,11 @@ from pyspark.sql import functions as F
 
 from jobscope.llm.common import map_texts, slices
 
-#: Different labelled texts per language that its dictionary is drawn from, at most, and the dictionary's size.
+#: Different labelled texts per language that its dictionary is drawn from, if they fill it, and the dictionary's size.
 SAMPLE_TEXTS = 400
 DICTIONARY_BYTES = 1 << 17
+#: Pieces that one text gives to a dictionary, at most.
+PIECES = 16
 #: Long texts are compressed in pieces, so that each piece leans on the dictionary and not on the text before it.
 PIECE_BYTES = 8_192
 UNDETERMINED = "und"
@@ -38,21 +40,36 @@ def letters_of(text: str) -> bytes:
 
 
 def learn_dictionaries(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", seed: int = 0) -> dict[str, bytes]:
-    """A dictionary per language from at most ``SAMPLE_TEXTS`` different texts each, chosen by a seeded hash.
+    """A dictionary per language from different texts, chosen by a seeded hash.
 
-    Rows without text or language are left out, and copies count once.  The
-    sample is bounded by the number of languages, however many rows one of them has.
+    There are ``SAMPLE_TEXTS`` of them, or more if those are too short to fill a
+    dictionary.  All give an equal part, in pieces spread over the text; what
+    short ones lack, longer ones add.  Rows without text or language are left
+    out, and copies count once.  The sample is bounded by the number of
+    languages, however many rows one of them has.
     """
-    rows = labelled.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).where("lang is not null and text is not null")
+    rows = labelled.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).where("lang is not null and text <> ''")
     rows = rows.withColumn("order", F.xxhash64(F.lit(seed), "text"))
-    different = rows.select(F.col("lang").alias("of"), F.col("order").alias("at")).distinct()
-    share = different.groupBy(F.col("of").alias("in")).agg((F.lit(4.0 * SAMPLE_TEXTS) / F.count("*")).alias("share"))
-    near = different.join(F.broadcast(share), F.col("of") == F.col("in")).where(F.shiftrightunsigned("at", 11) / float(1 << 53) <= F.col("share"))
-    place = F.row_number().over(Window.partitionBy("of").orderBy("at"))
-    chosen = near.select("of", "at", place.alias("place")).where(F.col("place") <= SAMPLE_TEXTS)
-    part = F.substring("text", 1, 2 * DICTIONARY_BYTES // SAMPLE_TEXTS)  # many texts give a better dictionary than a few long ones
-    found = rows.join(F.broadcast(chosen), (F.col("lang") == F.col("of")) & (F.col("order") == F.col("at")))
-    sample = found.groupBy("lang", "place").agg(F.min(part).alias("text")).orderBy("lang", "place")
+    unit = lambda hashed: F.shiftrightunsigned(hashed, 11) / float(1 << 53)  # from 0 to 1
+    wanted = 2 * DICTIONARY_BYTES  # characters; digits and marks are dropped later
+    different = rows.groupBy(F.col("lang").alias("of"), F.col("order").alias("at")).agg(F.max(F.length("text")).cast("long").alias("size"))
+    share = F.greatest(4.0 * SAMPLE_TEXTS / F.count("*"), 4.0 * wanted / F.sum("size"))
+    share = different.groupBy(F.col("of").alias("in")).agg(share.alias("share"))
+    near = different.join(F.broadcast(share), F.col("of") == F.col("in")).where(unit(F.col("at")) <= F.col("share"))
+    by = lambda *order: Window.partitionBy("of").orderBy(*order)
+    near = near.select("of", "at", "size", F.row_number().over(by("at")).alias("place"), (F.sum("size").over(by("at")) - F.col("size")).alias("before"))
+    chosen = near.where((F.col("place") <= SAMPLE_TEXTS) | (F.col("before") < wanted))
+    # What is left for a text and all longer ones, in equal parts, is largest where texts begin to exceed their part.
+    left = wanted - F.sum("size").over(by("size", "at")) + F.col("size")
+    chosen = chosen.withColumn("part", F.floor(left / F.row_number().over(by(F.desc("size"), F.desc("at")))))
+    chosen = chosen.withColumn("part", F.least("size", F.max("part").over(Window.partitionBy("of"))))
+    chosen = chosen.withColumn("n", F.least(F.lit(PIECES), F.ceil(F.col("part") * SAMPLE_TEXTS / wanted)))
+    pieces = chosen.withColumn("piece", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n") - 1))).withColumn("length", F.ceil(F.col("part") / F.col("n")))
+    skipped = F.floor((F.col("piece") + unit(F.xxhash64("at"))) / F.col("n") * (F.col("size") - F.col("part")))
+    pieces = pieces.select("of", "at", "piece", F.col("length").cast("int").alias("length"), (1 + F.col("piece") * F.col("length") + skipped).cast("int").alias("first"))
+    found = rows.join(F.broadcast(pieces), (F.col("lang") == F.col("of")) & (F.col("order") == F.col("at")))
+    sample = found.groupBy("lang", "at", "piece").agg(F.min(F.substring("text", F.col("first"), F.col("length"))).alias("text"))
+    sample = sample.orderBy("lang", F.xxhash64("at", "piece"), "at", "piece")
     texts: dict[str, list[bytes]] = {}
     for row in sample.collect():
         texts.setdefault(row["lang"], []).append(letters_of(row["text"]))

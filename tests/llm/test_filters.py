@@ -76,6 +76,16 @@ def test_copies_count_once_in_dictionaries(spark):
         assert len(known["xx"]) == len(" ".join(texts)) and all(t.encode() in known["xx"] for t in texts)
 
 
+def test_few_or_short_texts_fill_dictionaries(spark):
+    name = lambda i: "".join("abcdefghij"[int(c)] for c in str(i))
+    long = [("few", "header " * 200 + " ".join(f"{'vwxyz'[k]}{name(i)}" for i in range(40_000))) for k in range(5)]
+    uneven = [("uneven", "short"), ("uneven", " ".join(f"u{name(i)}" for i in range(40_000)))]
+    short = [("short", f"s{name(i)} text") for i in range(20_000)]
+    known = language.learn_dictionaries(spark.createDataFrame([*long, *uneven, *short, ("none", "")], "lang string, text string"))
+    assert {k: len(v) for k, v in known.items()} == dict.fromkeys(["few", "uneven", "short"], language.DICTIONARY_BYTES)
+    assert min(Counter(w[:1] for w in known["few"].split() if w[:1] in b"vwxyz").values()) > 1_000
+
+
 def test_texts_without_letters_have_no_language(spark, corpus):
     known = language.learn_dictionaries(corpus[0])
     docs = documents(spark, [None, "", "12 + 3!", "x"])
