@@ -36,8 +36,8 @@ def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token ids of every remaining document."""
-    return bpe.encode(docs, tokenizer_path())
+    """Token ids of every remaining document, and the text that they decode to."""
+    return bpe.decode(bpe.encode(docs, tokenizer_path()), tokenizer_path())
 
 
 def _recounted(docs: DataFrame) -> DataFrame:

@@ -27,6 +27,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from jobscope.llm.common import map_texts, slices, store
 
@@ -354,6 +355,23 @@ def encode(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_co
     return map_texts(docs, id_col, text_col, f"id {kind}, n_tokens long, ids array<int>", run).withColumnRenamed("id", id_col)
 
 
+def decode(encoded: DataFrame, tokenizer_file: str, ids_col: str = "ids", text_col: str = "decoded") -> DataFrame:
+    """``encoded`` with a further column: the text that each row's token ids stand for.
+
+    Tokens are joined by one space, special tokens included; ids that the
+    tokenizer lacks are left out.  Null gives null, and no ids give ''.
+    """
+    shared = encoded.sparkSession.sparkContext.broadcast(WordTokenizer.from_file(tokenizer_file))
+    at = encoded.columns.index(ids_col)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = [shared.value.decode(ids.as_py()) if ids.is_valid else None for ids in batch.column(at)]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], names=[*batch.schema.names, text_col])
+
+    return encoded.mapInArrow(run, StructType([*encoded.schema.fields, StructField(text_col, StringType())]))
+
+
 def round_trip_digests(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Encode and decode every whole text and return digests of both forms.
 

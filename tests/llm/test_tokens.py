@@ -31,6 +31,15 @@ def test_encoding_and_round_trip(spark, path):
     assert {r.doc_id: tuple(r)[1:] for r in bpe.round_trip_digests(docs, path).collect()} == digests
 
 
+def test_stored_ids_decode_to_text(spark, path):
+    library = Tokenizer.from_file(path)
+    ids = {i: library.encode(t or "", add_special_tokens=False).ids for i, t in enumerate(TEXTS)} | {-1: None}
+    stored = spark.createDataFrame(list(ids.items()), "doc_id long, ids array<int>")
+    want = {i: None if x is None else library.decode(x, skip_special_tokens=False) for i, x in ids.items()}
+    found = bpe.decode(stored, path)
+    assert found.columns == ["doc_id", "ids", "decoded"] and {r.doc_id: r.decoded for r in found.collect()} == want
+
+
 def test_empty_table(spark, path):
     assert bpe.encode(spark.createDataFrame([], "doc_id long, text string"), path).collect() == []
 
