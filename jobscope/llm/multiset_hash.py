@@ -126,20 +126,25 @@ def minus(a: pd.Series, b: pd.Series) -> pd.Series:
     return _combined(a, b, -1)
 
 
-@F.pandas_udf(DoubleType())
-def likeness(a: pd.Series, b: pd.Series) -> pd.Series:
-    """How alike two texts are by their fingerprints, from 0 to 1; equal fingerprints give 1, null gives null.
+def alike(a: list[bytes], b: list[bytes]) -> np.ndarray:
+    """How alike the texts of two lists of fingerprints are, pair by pair, from 0 to 1; equal fingerprints give 1.
 
     One minus the share of runs that only one of them has, estimated from the
     counters with an error of about ``LANES ** -0.5``.
     """
-    known = (a.notna() & b.notna()).to_numpy()
-    out = np.full(len(a), np.nan)
+    (da, x), (db, y) = _parts(a), _parts(b)
+    square = lambda v: (v.view(np.int16).astype(np.float64) ** 2).sum(axis=1)
+    total = square(x) + square(y)
+    shared = np.clip(1 - square(x - y) / np.maximum(total, 1), 0, 1)
+    equal = (da == db).all(axis=1) & (x == y).all(axis=1)
+    return np.where(equal, 1.0, np.where(total > 0, shared, 0.0))
+
+
+@F.pandas_udf(DoubleType())
+def likeness(a: pd.Series, b: pd.Series) -> pd.Series:
+    """``alike`` for two columns of fingerprints; null gives null."""
+    known = a.notna() & b.notna()
+    out = pd.Series([None] * len(a), index=a.index, dtype=object)
     if known.any():
-        (da, x), (db, y) = _parts(a[known]), _parts(b[known])
-        square = lambda v: (v.astype(np.float64) ** 2).sum(axis=1)
-        apart, total = square((x - y).view(np.int16)), square(x.view(np.int16)) + square(y.view(np.int16))
-        alike = np.clip(1 - apart / np.maximum(total, 1), 0, 1)
-        equal = (da == db).all(axis=1) & (x == y).all(axis=1)
-        out[known] = np.where(equal, 1.0, np.where(total > 0, alike, 0.0))
-    return pd.Series(out).astype(object).where(known, None)
+        out[known] = alike(a[known].tolist(), b[known].tolist())
+    return out
