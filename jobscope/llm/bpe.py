@@ -289,70 +289,80 @@ def _no_cycle_search() -> Iterator[None]:
 class BatchEncoder:
     """Encodes the texts of one batch; every distinct word is looked up or merged once.
 
-    ``numbers`` and ``decoded`` hold what each white-space piece encodes to, as
-    decimal ids and as tokens, both joined by a space.  Pieces stay known for
-    later batches until there are ``KNOWN_PIECES``.
+    ``numbers`` holds what each white-space piece encodes to, as decimal ids, and
+    ``decoded``, if asked for, as tokens; both are joined by a space.  Pieces stay
+    known for later batches until these tables hold ``KNOWN_CHARS`` characters.
     """
 
-    KNOWN_PIECES = 600_000
+    KNOWN_CHARS = 12_000_000
 
-    def __init__(self, tokenizer: WordTokenizer, lexicon: Transducer):
-        self.tokenizer, self.lexicon = tokenizer, lexicon
+    def __init__(self, tokenizer: WordTokenizer, lexicon: Transducer, with_text: bool):
+        self.tokenizer, self.lexicon, self.with_text = tokenizer, lexicon, with_text
+        self._forget()
+
+    def _forget(self) -> None:
         self.numbers: dict[str, str] = {}
         self.decoded: dict[str, str] = {}
+        self.chars = 0
 
     def pieces(self, texts: list[str]) -> list[list[str]]:
         """Each text's white-space pieces, all of which are known afterwards."""
         tok = self.tokenizer
         split = [tok.chunks(t) for t in texts]
-        if len(self.numbers) > self.KNOWN_PIECES:
-            self.numbers, self.decoded = {}, {}
+        if self.chars > self.KNOWN_CHARS:
+            self._forget()
         with _no_cycle_search():
             new = set(itertools.chain.from_iterable(split)).difference(self.numbers)
             words = {p: tok.words(p) for p in new if p not in tok.special}
             todo = list(set(itertools.chain.from_iterable(words.values())))
             ids = [tok.merge(w) if i is None else i for w, i in zip(todo, self.lexicon.lookup(todo))]
             numbers = dict(zip(todo, [" ".join(map(str, i)) for i in ids]))
-            decoded = dict(zip(todo, map(tok.decode, ids)))
-            for p, own in words.items():
-                self.numbers[p] = joined(numbers, own)
-                self.decoded[p] = joined(decoded, own)
-            for p in new.intersection(tok.special):
-                self.numbers[p], self.decoded[p] = str(tok.special[p]), p
+            self._learn(self.numbers, {p: joined(numbers, own) for p, own in words.items()} | {p: str(tok.special[p]) for p in new.intersection(tok.special)})
+            if self.with_text:
+                decoded = dict(zip(todo, map(tok.decode, ids)))
+                self._learn(self.decoded, {p: joined(decoded, own) for p, own in words.items()} | {p: p for p in new.intersection(tok.special)})
         return split
 
+    def _learn(self, table: dict[str, str], more: dict[str, str]) -> None:
+        table.update(more)
+        self.chars += sum(map(len, more)) + sum(map(len, more.values()))
+
 
 def joined(of: dict[str, str], parts: list[str]) -> str:
     """What ``parts`` stand for, joined by a space; parts without tokens leave none."""
     return of[parts[0]] if len(parts) == 1 else " ".join(filter(None, map(of.__getitem__, parts)))
 
 
-def _encoder(tokenizer, lexicon):
+def _encoder(tokenizer, lexicon, with_text: bool):
     """A function that gives the worker's encoder, set up at first use."""
     made = []
 
     def get() -> BatchEncoder:
         if not made:
-            made.append(BatchEncoder(tokenizer.value, Transducer.mapped(lexicon.value)))
+            made.append(BatchEncoder(tokenizer.value, Transducer.mapped(lexicon.value), with_text))
         return made[0]
 
     return get
 
 
-def encode(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Token ids of every whole text: (id, n_tokens, ids array<int>).
+def encode(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text", with_text: bool = False) -> DataFrame:
+    """Token ids of every whole text: (id, n_tokens, ids array<int>) and, if ``with_text``, ``decoded``, the text they stand for.
 
-    Null and empty texts have no tokens.  Repeated rows are encoded each.
+    Null and empty texts have no tokens and decode to ''.  Repeated rows are
+    encoded each.  To decode ids from a stored table, use ``decode``.
     """
-    get = _broadcast_encoder(docs, tokenizer_file, text_col)
+    get = _broadcast_encoder(docs, tokenizer_file, text_col, with_text)
 
     def run(ids: list, texts: list[str]) -> dict[str, list]:
         encoder = get()
-        out = [np.fromstring(joined(encoder.numbers, s), np.int32, sep=" ") for s in encoder.pieces(texts)]
-        return {"id": ids, "n_tokens": list(map(len, out)), "ids": out}
+        split = encoder.pieces(texts)
+        out = {"id": ids, "ids": [np.fromstring(joined(encoder.numbers, s), np.int32, sep=" ") for s in split]}
+        if with_text:
+            out["decoded"] = [joined(encoder.decoded, s) for s in split]
+        return out | {"n_tokens": list(map(len, out["ids"]))}
 
-    kind = dict(docs.dtypes)[id_col]
-    return map_texts(docs, id_col, text_col, f"id {kind}, n_tokens long, ids array<int>", run).withColumnRenamed("id", id_col)
+    schema = f"id {dict(docs.dtypes)[id_col]}, n_tokens long, ids array<int>" + ", decoded string" * with_text
+    return map_texts(docs, id_col, text_col, schema, run).withColumnRenamed("id", id_col)
 
 
 def decode(encoded: DataFrame, tokenizer_file: str, ids_col: str = "ids", text_col: str = "decoded") -> DataFrame:
@@ -378,7 +388,7 @@ def round_trip_digests(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_
     (id, n_tokens, ids_sha256 of the decimal ids joined by a space,
     decoded_sha256 of the decoded text).  Null counts as empty.
     """
-    get = _broadcast_encoder(docs, tokenizer_file, text_col)
+    get = _broadcast_encoder(docs, tokenizer_file, text_col, with_text=True)
 
     def run(ids: list, texts: list[str]) -> dict[str, list]:
         encoder = get()
@@ -394,9 +404,9 @@ def round_trip_digests(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_
     return map_texts(docs, id_col, text_col, f"id {kind}, n_tokens long, ids_sha256 string, decoded_sha256 string", run).withColumnRenamed("id", id_col)
 
 
-def _broadcast_encoder(docs: DataFrame, tokenizer_file: str, text_col: str):
+def _broadcast_encoder(docs: DataFrame, tokenizer_file: str, text_col: str, with_text: bool):
     """Both broadcasts are bounded: by the tokenizer file and by ``LEXICON_WORDS``."""
     sc = docs.sparkSession.sparkContext
     tokenizer = WordTokenizer.from_file(tokenizer_file)
     lexicon = build_lexicon(docs, tokenizer, text_col)
-    return _encoder(sc.broadcast(tokenizer), sc.broadcast(lexicon.to_bytes()))
+    return _encoder(sc.broadcast(tokenizer), sc.broadcast(lexicon.to_bytes()), with_text)
