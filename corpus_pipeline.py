@@ -37,7 +37,7 @@ def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str)
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of every remaining document, and the text that they decode to."""
-    return bpe.decode(bpe.encode(docs, tokenizer_path()), tokenizer_path())
+    return bpe.encode(docs, tokenizer_path(), with_text=True)
 
 
 def _recounted(docs: DataFrame) -> DataFrame:
@@ -54,6 +54,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
+    """Apply all stages to the ``documents`` of ``folder``: (doc_id, n_tokens, ids, decoded) of those that stay."""
     docs = read_table(spark, folder, "documents")
     for name, stage in STAGES:
         docs = store(stage(spark, docs, folder), f"corpus-{name}")
