@@ -33,6 +33,10 @@ from jobscope.llm.common import map_texts, slices, store
 
 #: Frequent words compiled into the transducer; more make it larger, not the result different.
 LEXICON_WORDS = 262_144
+#: Characters of text split into words at once: lists of words take many times the memory of their text.
+SLICE_CHARS = 1_000_000
+#: Different words that a task counts before it passes them on.
+COUNTED_WORDS = 250_000
 
 #: White space of the tokenizer's pattern; str.split() also splits at U+001C to U+001F.
 _EXTRA_SPACE = re.compile("[\x1c-\x1f]")
@@ -242,14 +246,14 @@ def count_words(docs: DataFrame, tokenizer: WordTokenizer, text_col: str = "text
             return out
 
         for batch in batches:
-            for part in slices(batch):
+            for part in slices(batch, limit=SLICE_CHARS):
                 with _no_cycle_search():
                     pieces = Counter(itertools.chain.from_iterable(tok.chunks(t) for t in part.column("text").to_pylist()))
                     for piece, n in pieces.items():
                         if piece not in tok.special:
                             for word in tok.words(piece):
                                 total[word] += n
-                if len(total) > 500_000:
+                if len(total) > COUNTED_WORDS:
                     yield flush()
         yield flush()
 
@@ -294,7 +298,7 @@ class BatchEncoder:
     known for later batches until these tables hold ``KNOWN_CHARS`` characters.
     """
 
-    KNOWN_CHARS = 12_000_000
+    KNOWN_CHARS = 16_000_000
 
     def __init__(self, tokenizer: WordTokenizer, lexicon: Transducer, with_text: bool):
         self.tokenizer, self.lexicon, self.with_text = tokenizer, lexicon, with_text
@@ -362,7 +366,7 @@ def encode(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_co
         return out | {"n_tokens": list(map(len, out["ids"]))}
 
     schema = f"id {dict(docs.dtypes)[id_col]}, n_tokens long, ids array<int>" + ", decoded string" * with_text
-    return map_texts(docs, id_col, text_col, schema, run).withColumnRenamed("id", id_col)
+    return map_texts(docs, id_col, text_col, schema, run, slice_chars=SLICE_CHARS).withColumnRenamed("id", id_col)
 
 
 def decode(encoded: DataFrame, tokenizer_file: str, ids_col: str = "ids", text_col: str = "decoded") -> DataFrame:
@@ -401,7 +405,7 @@ def round_trip_digests(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_
         return out
 
     kind = dict(docs.dtypes)[id_col]
-    return map_texts(docs, id_col, text_col, f"id {kind}, n_tokens long, ids_sha256 string, decoded_sha256 string", run).withColumnRenamed("id", id_col)
+    return map_texts(docs, id_col, text_col, f"id {kind}, n_tokens long, ids_sha256 string, decoded_sha256 string", run, slice_chars=SLICE_CHARS).withColumnRenamed("id", id_col)
 
 
 def _broadcast_encoder(docs: DataFrame, tokenizer_file: str, text_col: str, with_text: bool):

@@ -26,11 +26,13 @@ def store(df: DataFrame, purpose: str) -> DataFrame:
 
 
 def map_texts(
-    df: DataFrame, id_col: str, text_col: str, schema: str, fn: Callable[[list, list[str]], dict[str, list]], keep: tuple[str, ...] = ()
+    df: DataFrame, id_col: str, text_col: str, schema: str, fn: Callable[[list, list[str]], dict[str, list]], keep: tuple[str, ...] = (),
+    slice_chars: int = SLICE_CHARS,
 ) -> DataFrame:
     """Run ``fn(ids, texts, *kept columns)`` over slices of rows; it returns the output columns.
 
-    Null texts arrive as ''.  Only the named columns are read.
+    Null texts arrive as ''.  Only the named columns are read.  A slice holds
+    about ``slice_chars`` of text at most, or one row.
     """
     source = df.select(
         F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"), *[F.col(c).alias(f"k{i}") for i, c in enumerate(keep)]
@@ -42,7 +44,7 @@ def map_texts(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch):
+            for part in slices(batch, limit=slice_chars):
                 cols = [c.to_pylist() for c in part.columns]
                 made = fn(*cols)
                 yield pa.RecordBatch.from_arrays([pa.array(made[f.name], type=f.type) for f in arrow], schema=arrow)
@@ -50,8 +52,8 @@ def map_texts(
     return source.mapInArrow(run, out)
 
 
-def slices(batch: pa.RecordBatch, column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Consecutive parts of a batch with at most about ``SLICE_CHARS`` bytes of text, or one row, each."""
+def slices(batch: pa.RecordBatch, column: str = "text", limit: int = SLICE_CHARS) -> Iterator[pa.RecordBatch]:
+    """Consecutive parts of a batch with at most ``limit`` bytes of text, or one row, each."""
     import numpy as np
     import pyarrow.compute as pc
 
@@ -59,7 +61,7 @@ def slices(batch: pa.RecordBatch, column: str = "text") -> Iterator[pa.RecordBat
     at = 0
     while at < batch.num_rows:
         done = sizes[at - 1] if at else 0
-        to = max(at + 1, int(np.searchsorted(sizes, done + SLICE_CHARS, side="right")))
+        to = max(at + 1, int(np.searchsorted(sizes, done + limit, side="right")))
         yield batch.slice(at, to - at)
         at = to
 
