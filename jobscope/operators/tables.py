@@ -8,6 +8,7 @@ where a key may hold a nullable value (grouping is null-safe by nature).
 
 from __future__ import annotations
 
+import json
 import time
 import uuid
 from collections.abc import Sequence
@@ -165,6 +166,10 @@ class TableStore:
         p = self.path(name)
         return None if p is None else self.spark.read.parquet(p)
 
+    def together(self) -> TableGroup:
+        """A store whose writes all become current at once, when it is committed."""
+        return TableGroup(self.spark, self.root)
+
     def write(self, name: str, df: DataFrame, mode: str = "replace") -> DataFrame:
         """Publish ``df`` as the new state of ``name`` ('replace') or add it to the current state ('append')."""
         stamp = f"{time.time_ns():020d}-{uuid.uuid4().hex}"
@@ -177,3 +182,50 @@ class TableStore:
         pointer.write.mode("errorifexists").text(f"{self.root}/{name}/pointer-{stamp}")
         self._current[name] = snap
         return self.spark.read.parquet(snap)
+
+
+class TableGroup(TableStore):
+    """Tables that are published together: readers see all tables of one commit, or all of the one before.
+
+    ``write`` completes a table's files without making them current.  ``commit``
+    then adds one record that names the files of every table, those that this run
+    did not write included.  A run stopped before its commit changes nothing.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        super().__init__(spark, root)
+        self._current = self._committed()
+        self._written: dict[str, str] = {}
+
+    def _committed(self) -> dict[str, str]:
+        """The table files that the last commit names."""
+        try:
+            records = self.spark.read.text(f"{self.root}/commit-*").select(F.from_json("value", "stamp string, tables map<string,string>").alias("r"))
+            last = records.agg(F.max_by("r.tables", "r.stamp")).first()[0]
+        except AnalysisException:
+            return {}
+        return last or {}
+
+    def path(self, name: str) -> str | None:
+        return self._current.get(name)
+
+    def write(self, name: str, df: DataFrame, mode: str = "replace") -> DataFrame:
+        """Complete the files of ``name``; its former state stays current until ``commit``."""
+        if mode != "replace":
+            raise ValueError("tables of a group are written whole")
+        path = f"{self.root}/{name}/{uuid.uuid4().hex}"
+        df.write.mode("errorifexists").parquet(path)
+        self._written[name] = path
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def written(self, name: str) -> DataFrame:
+        """A table of this run that is not committed yet."""
+        return self.spark.read.parquet(self._written[name])
+
+    def commit(self) -> None:
+        """Make everything written so far current, in one record."""
+        stamp = f"{time.time_ns():020d}-{uuid.uuid4().hex}"
+        tables = {**self._current, **self._written}
+        record = json.dumps({"stamp": stamp, "tables": tables})
+        self.spark.createDataFrame([(record,)], "value string").coalesce(1).write.mode("errorifexists").text(f"{self.root}/commit-{stamp}")
+        self._current, self._written = tables, {}

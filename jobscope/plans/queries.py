@@ -17,10 +17,15 @@ from jobscope.functions.versions import LEXICAL, context_identity, job_identity
 from jobscope.operators import artifacts as A
 from jobscope.operators import lineage as L
 from jobscope.operators import raw_tables as R
+from jobscope.operators.column_flow import column_flow, data_links, renamed_columns
+from jobscope.operators.graph import change_impact as _change_impact
 from jobscope.operators.graph import job_call_edges as _job_call_edges
 from jobscope.operators.graph import job_call_levels as _job_call_levels
+from jobscope.operators.history import neighbouring_versions, run_outcomes, version_changes
 from jobscope.operators.raw_tables import RAW_TABLES, finalize
+from jobscope.operators.resolution import resolve_parameters
 from jobscope.operators.tables import TableStore, delete_by_keys, keep_last
+from jobscope.plans.analysis_stage import run_analysis
 from jobscope.plans.lineage_jobs import flat_lineage_job, xml_lineage_job
 from jobscope.plans.raw_stage import load_raw_tables, run_summary
 from jobscope.session import work_dir
@@ -466,3 +471,49 @@ def orphan_context_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     loaded = s.contexts.select("project", "context_group")
     listed = s.table("context_group_catalog").select("project", "context_group").dropna()
     return loaded.join(listed, ["project", "context_group"], "left_anti")
+
+
+def end_to_end_column_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Columns from the components that read them to those that finally receive them, across whole jobs."""
+    s = _snap(spark, data_dir)
+    flat, xml = flat_lineage(spark, data_dir), xml_lineage(spark, data_dir)
+    parts = components(spark, data_dir)
+    links = data_links(s.jobs, parts, inactive_connections(spark, data_dir))
+    renamed = renamed_columns(flat.input_to_output(), flat.input_to_variable(), flat.variable_to_output(), xml.xml_input_to_output(),
+                              aggregate_specs(spark, data_dir))
+    tables = data_access_parameters(spark, data_dir).filter(F.col("name") == "TABLE").withColumnRenamed("value", "table")
+    return column_flow(links, parts, component_schemas(spark, data_dir), renamed, tables)
+
+
+def change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each changed job, every job that calls it, directly or through others."""
+    s = _snap(spark, data_dir)
+    return _change_impact(changed_jobs(spark, data_dir), child_job_calls(spark, data_dir), s.table("task_executions"))
+
+
+def resolved_data_access(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Databases, tables, queries and files of each component in each environment, with context variables replaced."""
+    return resolve_parameters(data_access_parameters(spark, data_dir), job_contexts(spark, data_dir))
+
+
+def job_version_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Component parameters added, removed or changed between neighbouring versions of each job."""
+    s = _snap(spark, data_dir)
+    pairs = neighbouring_versions(s.all_jobs.select("project", "job", "version", "path"))
+    # One document is one version here, so its path takes the place of the job in the parameter table's key.
+    each = R.component_parameters(s.all_jobs.withColumn("job", F.col("path")), s.run_ts)
+    rows = _final("component_parameters", each).select(F.col("job").alias("path"), "component", "name", "value")
+    return version_changes(pairs, rows)
+
+
+def run_outcomes_by_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each job ran before and after each of its changes."""
+    s = _snap(spark, data_dir)
+    return run_outcomes(s.table("task_executions"), s.table("job_changes"))
+
+
+def analysis_stage_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Aggregation specifications and lineage of all mappers, written in one commit; one audit row per component."""
+    store = TableStore(spark, work_dir(spark, "analysis"))
+    return run_analysis(active_components(spark, data_dir), aggregate_specs(spark, data_dir), flat_lineage(spark, data_dir),
+                        xml_lineage(spark, data_dir), store)
