@@ -134,7 +134,7 @@ class ItemAutomaton:
                     spans[-1][1] = at + 1
                 else:
                     spans.append([start, at + 1])
-        return [(a, b) for a, b in spans], {name for name, _ in items}
+        return [(a, b) for a, b in spans], {name for name, _ in items if name is not None}
 
 
 def item_blocks(items: DataFrame, window: int, id_col: str = "item_id", text_col: str = "text", block_words: int = BLOCK_WORDS):
@@ -168,7 +168,8 @@ def find_leaks(docs: DataFrame, items: DataFrame, window: int = 10, id_col: str
 
     Returns (id, n_words, n_hit, spans as an array of word ranges, items as a
     sorted array of item ids in text form), one row per document.  Null and
-    empty texts have no words, and items without words never leak.  If the items
+    empty texts have no words, and items without words never leak.  Items without
+    an id are found like others but not named.  If the items
     fill several blocks, rows that repeat an id are taken as one document.
     """
     sc = docs.sparkSession.sparkContext

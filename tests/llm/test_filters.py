@@ -135,3 +135,10 @@ def test_shards_hold_the_mixture(spark):
     for source, n in Counter(r.source for r in placed).items():
         assert all(abs(per_source[s, source] - n / 7) <= 2 for s in range(7))
     assert sharding.interleaved_shards(spark.createDataFrame([], SCHEMA), "doc_id", "source", 7).collect() == []
+
+
+def test_items_without_an_id_are_found_but_not_named(spark):
+    docs = documents(spark, ["one two three four", "nothing here"])
+    items = spark.createDataFrame([(None, "two three"), ("b", "three four"), ("c", None)], "item_id string, text string")
+    found = decontaminate.find_leaks(docs, items, window=2).orderBy("doc_id").collect()
+    assert [(r.n_hit, r["items"]) for r in found] == [(3, ["b"]), (0, [])]
