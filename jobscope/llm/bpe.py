@@ -298,7 +298,7 @@ class BatchEncoder:
     known for later batches until these tables hold ``KNOWN_CHARS`` characters.
     """
 
-    KNOWN_CHARS = 6_000_000
+    KNOWN_CHARS = 10_000_000
 
     def __init__(self, tokenizer: WordTokenizer, lexicon: Transducer, with_text: bool):
         self.tokenizer, self.lexicon, self.with_text = tokenizer, lexicon, with_text
