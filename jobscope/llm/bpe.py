@@ -293,43 +293,42 @@ def _no_cycle_search() -> Iterator[None]:
 class BatchEncoder:
     """Encodes the texts of one batch; every distinct word is looked up or merged once.
 
-    ``numbers`` holds what each white-space piece encodes to, as decimal ids, and
-    ``decoded``, if asked for, as tokens; both are joined by a space.  Pieces stay
-    known for later batches until these tables hold ``KNOWN_CHARS`` characters.
+    ``known`` holds what each white-space piece encodes to, as decimal ids joined
+    by a space.  Pieces stay known for later batches until the table holds
+    ``KNOWN_CHARS`` characters.
     """
 
-    KNOWN_CHARS = 10_000_000
+    KNOWN_CHARS = 6_000_000
 
-    def __init__(self, tokenizer: WordTokenizer, lexicon: Transducer, with_text: bool):
-        self.tokenizer, self.lexicon, self.with_text = tokenizer, lexicon, with_text
+    def __init__(self, tokenizer: WordTokenizer, lexicon: Transducer):
+        self.tokenizer, self.lexicon = tokenizer, lexicon
+        self.token_of = {str(i): t for i, t in tokenizer.tokens.items()}
         self._forget()
 
     def _forget(self) -> None:
-        self.numbers: dict[str, str] = {}
-        self.decoded: dict[str, str] = {}
+        self.known: dict[str, str] = {}
         self.chars = 0
 
-    def pieces(self, texts: list[str]) -> list[list[str]]:
-        """Each text's white-space pieces, all of which are known afterwards."""
+    def encode(self, texts: list[str]) -> list[str]:
+        """Each text's token ids, in decimal and joined by a space."""
         tok = self.tokenizer
         split = [tok.chunks(t) for t in texts]
         if self.chars > self.KNOWN_CHARS:
             self._forget()
         with _no_cycle_search():
-            new = set(itertools.chain.from_iterable(split)).difference(self.numbers)
+            new = set(itertools.chain.from_iterable(split)).difference(self.known)
             words = {p: tok.words(p) for p in new if p not in tok.special}
             todo = list(set(itertools.chain.from_iterable(words.values())))
             ids = [tok.merge(w) if i is None else i for w, i in zip(todo, self.lexicon.lookup(todo))]
             numbers = dict(zip(todo, [" ".join(map(str, i)) for i in ids]))
-            self._learn(self.numbers, {p: joined(numbers, own) for p, own in words.items()} | {p: str(tok.special[p]) for p in new.intersection(tok.special)})
-            if self.with_text:
-                decoded = dict(zip(todo, map(tok.decode, ids)))
-                self._learn(self.decoded, {p: joined(decoded, own) for p, own in words.items()} | {p: p for p in new.intersection(tok.special)})
-        return split
+            more = {p: joined(numbers, own) for p, own in words.items()} | {p: str(tok.special[p]) for p in new.intersection(tok.special)}
+            self.known.update(more)
+            self.chars += sum(map(len, more)) + sum(map(len, more.values()))
+            return [joined(self.known, s) for s in split]
 
-    def _learn(self, table: dict[str, str], more: dict[str, str]) -> None:
-        table.update(more)
-        self.chars += sum(map(len, more)) + sum(map(len, more.values()))
+    def decode(self, numbers: str) -> str:
+        """The text that decimal ids stand for."""
+        return " ".join(map(self.token_of.__getitem__, numbers.split()))
 
 
 def joined(of: dict[str, str], parts: list[str]) -> str:
@@ -337,13 +336,13 @@ def joined(of: dict[str, str], parts: list[str]) -> str:
     return of[parts[0]] if len(parts) == 1 else " ".join(filter(None, map(of.__getitem__, parts)))
 
 
-def _encoder(tokenizer, lexicon, with_text: bool):
+def _encoder(tokenizer, lexicon):
     """A function that gives the worker's encoder, set up at first use."""
     made = []
 
     def get() -> BatchEncoder:
         if not made:
-            made.append(BatchEncoder(tokenizer.value, Transducer.mapped(lexicon.value), with_text))
+            made.append(BatchEncoder(tokenizer.value, Transducer.mapped(lexicon.value)))
         return made[0]
 
     return get
@@ -355,14 +354,14 @@ def encode(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_co
     Null and empty texts have no tokens and decode to ''.  Repeated rows are
     encoded each.  To decode ids from a stored table, use ``decode``.
     """
-    get = _broadcast_encoder(docs, tokenizer_file, text_col, with_text)
+    get = _broadcast_encoder(docs, tokenizer_file, text_col)
 
     def run(ids: list, texts: list[str]) -> dict[str, list]:
         encoder = get()
-        split = encoder.pieces(texts)
-        out = {"id": ids, "ids": [np.fromstring(joined(encoder.numbers, s), np.int32, sep=" ") for s in split]}
+        numbers = encoder.encode(texts)
+        out = {"id": ids, "ids": [np.fromstring(n, np.int32, sep=" ") for n in numbers]}
         if with_text:
-            out["decoded"] = [joined(encoder.decoded, s) for s in split]
+            out["decoded"] = list(map(encoder.decode, numbers))
         return out | {"n_tokens": list(map(len, out["ids"]))}
 
     schema = f"id {dict(docs.dtypes)[id_col]}, n_tokens long, ids array<int>" + ", decoded string" * with_text
@@ -392,25 +391,24 @@ def round_trip_digests(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_
     (id, n_tokens, ids_sha256 of the decimal ids joined by a space,
     decoded_sha256 of the decoded text).  Null counts as empty.
     """
-    get = _broadcast_encoder(docs, tokenizer_file, text_col, with_text=True)
+    get = _broadcast_encoder(docs, tokenizer_file, text_col)
 
     def run(ids: list, texts: list[str]) -> dict[str, list]:
         encoder = get()
         out: dict[str, list] = {"id": ids, "n_tokens": [], "ids_sha256": [], "decoded_sha256": []}
-        for s in encoder.pieces(texts):
-            numbers, decoded = joined(encoder.numbers, s), joined(encoder.decoded, s)
+        for numbers in encoder.encode(texts):
             out["n_tokens"].append(numbers.count(" ") + 1 if numbers else 0)
             out["ids_sha256"].append(hashlib.sha256(numbers.encode("ascii")).hexdigest())
-            out["decoded_sha256"].append(hashlib.sha256(decoded.encode("utf-8")).hexdigest())
+            out["decoded_sha256"].append(hashlib.sha256(encoder.decode(numbers).encode("utf-8")).hexdigest())
         return out
 
     kind = dict(docs.dtypes)[id_col]
     return map_texts(docs, id_col, text_col, f"id {kind}, n_tokens long, ids_sha256 string, decoded_sha256 string", run, slice_chars=SLICE_CHARS).withColumnRenamed("id", id_col)
 
 
-def _broadcast_encoder(docs: DataFrame, tokenizer_file: str, text_col: str, with_text: bool):
+def _broadcast_encoder(docs: DataFrame, tokenizer_file: str, text_col: str):
     """Both broadcasts are bounded: by the tokenizer file and by ``LEXICON_WORDS``."""
     sc = docs.sparkSession.sparkContext
     tokenizer = WordTokenizer.from_file(tokenizer_file)
     lexicon = build_lexicon(docs, tokenizer, text_col)
-    return _encoder(sc.broadcast(tokenizer), sc.broadcast(lexicon.to_bytes()), with_text)
+    return _encoder(sc.broadcast(tokenizer), sc.broadcast(lexicon.to_bytes()))
