@@ -1,5 +1,7 @@
 """Decontamination, language, toxicity, personal data and sharding."""
 
+import hashlib
+import random
 import re
 from collections import Counter
 
@@ -124,6 +126,38 @@ def test_patterns_find_identifiers_of_other_formats(spark):
     assert [found[i] for i in (10, 11, 12)] == [[], [], []] and all(len(found[i]) == 1 for i in range(9))
 
 
+def test_patterns_learned_from_hexadecimal_values_find_secrets(spark):
+    # Made-up keys; the last one has a format of its own.  Checksums stand behind words that mostly precede other numbers.
+    key = lambda i: hashlib.sha1(str(i).encode()).hexdigest()
+    texts = [f'word{"abcdef"[i]} token = "{key(i)}" more' for i in range(5)] + ['set token = "Zq/81-x!y" now', f"build of {key(9)}", *[f"build of {i}" for i in range(5)]]
+    found = {r.doc_id: r for r in personal_data.find_personal_data(documents(spark, texts)).collect()}
+    assert {i: [(s.kind, texts[i][s.first : s.past]) for s in r.spans] for i, r in found.items() if r.spans} == {
+        **{i: [("secret", key(i))] for i in range(5)}, 5: [("secret", "Zq/81-x!y")]
+    }
+    assert not any(r.base for r in found.values())
+    assert personal_data.find_personal_data(documents(spark, texts).limit(0)).count() == 0
+
+
+def test_fixed_formats_equal_their_plain_patterns():
+    # Made-up texts of the characters that the formats are made of.
+    luhn = lambda d: sum(int(c) if i % 2 == 0 else sum(map(int, str(2 * int(c)))) for i, c in enumerate(reversed(d))) % 10 == 0
+    digits = lambda t: re.sub("[^0-9]", "", t)
+    rules = {
+        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda t: True),
+        "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda t: all(int(p) <= 255 for p in t.split("."))),
+        "card": (r"[0-9]([ -]?[0-9])+", lambda t: 14 <= len(digits(t)) <= 19 and luhn(digits(t))),
+        "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda t: 10 <= len(digits(t)) <= 15),
+    }
+    rnd, seen = random.Random(5), Counter()
+    for alphabet in ("ab@.-_é ", "0127. ", "0123456789 -", "+0123456789 ().-", "a1@.+ -"):
+        for _ in range(3_000):
+            text = "".join(rnd.choices(alphabet, k=rnd.randint(0, 40)))
+            want = [(m.start(), i, m.end()) for i, (rule, ok) in enumerate(rules.values()) for m in re.finditer(rule, text) if ok(m.group())]
+            assert [(s.start, personal_data.KINDS.index(s.kind), s.end) for s in personal_data.base_spans(text)] == sorted(want), text
+            seen.update(kind for _, kind, _ in want)
+    assert len(seen) == 4
+
+
 def test_shards_hold_the_mixture(spark):
     docs = documents(spark, ["t"] * 3000)
     placed = sharding.interleaved_shards(docs, "doc_id", "source", 7, keep=("source",)).collect()
