@@ -35,6 +35,8 @@ from jobscope.llm.common import map_texts, slices, store
 LEXICON_WORDS = 262_144
 #: Characters of text split into words at once: lists of words take many times the memory of their text.
 SLICE_CHARS = 1_000_000
+#: Characters that a worker's table of known pieces holds before it starts anew; fewer save memory and take more time.
+KNOWN_CHARS = 6_000_000
 #: Different words that a task counts before it passes them on.
 COUNTED_WORDS = 250_000
 
@@ -295,13 +297,11 @@ class BatchEncoder:
 
     ``known`` holds what each white-space piece encodes to, as decimal ids joined
     by a space.  Pieces stay known for later batches until the table holds
-    ``KNOWN_CHARS`` characters.
+    ``known_chars`` characters.
     """
 
-    KNOWN_CHARS = 6_000_000
-
-    def __init__(self, tokenizer: WordTokenizer, lexicon: Transducer):
-        self.tokenizer, self.lexicon = tokenizer, lexicon
+    def __init__(self, tokenizer: WordTokenizer, lexicon: Transducer, known_chars: int = KNOWN_CHARS):
+        self.tokenizer, self.lexicon, self.known_chars = tokenizer, lexicon, known_chars
         self.token_of = {str(i): t for i, t in tokenizer.tokens.items()}
         self._forget()
 
@@ -313,7 +313,7 @@ class BatchEncoder:
         """Each text's token ids, in decimal and joined by a space."""
         tok = self.tokenizer
         split = [tok.chunks(t) for t in texts]
-        if self.chars > self.KNOWN_CHARS:
+        if self.chars > self.known_chars:
             self._forget()
         with _no_cycle_search():
             new = set(itertools.chain.from_iterable(split)).difference(self.known)
@@ -336,25 +336,30 @@ def joined(of: dict[str, str], parts: list[str]) -> str:
     return of[parts[0]] if len(parts) == 1 else " ".join(filter(None, map(of.__getitem__, parts)))
 
 
-def _encoder(tokenizer, lexicon):
+def _encoder(tokenizer, lexicon, known_chars: int):
     """A function that gives the worker's encoder, set up at first use."""
     made = []
 
     def get() -> BatchEncoder:
         if not made:
-            made.append(BatchEncoder(tokenizer.value, Transducer.mapped(lexicon.value)))
+            made.append(BatchEncoder(tokenizer.value, Transducer.mapped(lexicon.value), known_chars))
         return made[0]
 
     return get
 
 
-def encode(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text", with_text: bool = False) -> DataFrame:
+def encode(
+    docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text", with_text: bool = False,
+    slice_chars: int = SLICE_CHARS, known_chars: int = KNOWN_CHARS,
+) -> DataFrame:
     """Token ids of every whole text: (id, n_tokens, ids array<int>) and, if ``with_text``, ``decoded``, the text they stand for.
 
     Null and empty texts have no tokens and decode to ''.  Repeated rows are
     encoded each.  To decode ids from a stored table, use ``decode``.
+    ``slice_chars`` and ``known_chars`` bound the memory of a worker; results
+    are the same with any values.
     """
-    get = _broadcast_encoder(docs, tokenizer_file, text_col)
+    get = _broadcast_encoder(docs, tokenizer_file, text_col, known_chars)
 
     def run(ids: list, texts: list[str]) -> dict[str, list]:
         encoder = get()
@@ -365,7 +370,7 @@ def encode(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_co
         return out | {"n_tokens": list(map(len, out["ids"]))}
 
     schema = f"id {dict(docs.dtypes)[id_col]}, n_tokens long, ids array<int>" + ", decoded string" * with_text
-    return map_texts(docs, id_col, text_col, schema, run, slice_chars=SLICE_CHARS).withColumnRenamed("id", id_col)
+    return map_texts(docs, id_col, text_col, schema, run, slice_chars=slice_chars).withColumnRenamed("id", id_col)
 
 
 def decode(encoded: DataFrame, tokenizer_file: str, ids_col: str = "ids", text_col: str = "decoded") -> DataFrame:
@@ -406,9 +411,9 @@ def round_trip_digests(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_
     return map_texts(docs, id_col, text_col, f"id {kind}, n_tokens long, ids_sha256 string, decoded_sha256 string", run, slice_chars=SLICE_CHARS).withColumnRenamed("id", id_col)
 
 
-def _broadcast_encoder(docs: DataFrame, tokenizer_file: str, text_col: str):
+def _broadcast_encoder(docs: DataFrame, tokenizer_file: str, text_col: str, known_chars: int = KNOWN_CHARS):
     """Both broadcasts are bounded: by the tokenizer file and by ``LEXICON_WORDS``."""
     sc = docs.sparkSession.sparkContext
     tokenizer = WordTokenizer.from_file(tokenizer_file)
     lexicon = build_lexicon(docs, tokenizer, text_col)
-    return _encoder(sc.broadcast(tokenizer), sc.broadcast(lexicon.to_bytes()))
+    return _encoder(sc.broadcast(tokenizer), sc.broadcast(lexicon.to_bytes()), known_chars)

@@ -26,6 +26,7 @@ def test_encoding_and_round_trip(spark, path):
     library = Tokenizer.from_file(path)
     want = {i: library.encode(t or "", add_special_tokens=False).ids for i, t in enumerate(TEXTS)}
     assert {r.doc_id: r["ids"] for r in bpe.encode(docs, path).collect()} == want
+    assert {r.doc_id: r["ids"] for r in bpe.encode(docs, path, slice_chars=1, known_chars=1).collect()} == want
     both = bpe.encode(docs, path, with_text=True).collect()
     assert {r.doc_id: (r.n_tokens, r["ids"], r.decoded) for r in both} == {i: (len(x), x, library.decode(x, skip_special_tokens=False)) for i, x in want.items()}
     sha = lambda text: hashlib.sha256(text.encode()).hexdigest()
