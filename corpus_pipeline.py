@@ -37,7 +37,7 @@ def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str)
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of every remaining document, and the text that they decode to."""
-    return bpe.encode(docs, tokenizer_path(), with_text=True)
+    return bpe.encode(docs, tokenizer_path(), with_text=True, slice_chars=250_000, known_chars=2_000_000)
 
 
 def _recounted(docs: DataFrame) -> DataFrame:
