@@ -99,9 +99,9 @@ def with_identity(files: DataFrame) -> DataFrame:
 def is_well_formed(content: str | None) -> bool:
     """True for one whole XML document: a single root, and only comments, instructions and white space around it.
 
-    Prefixes need no declaration.
+    Every prefix but ``xml`` must be declared where it is used.
     """
-    parser = expat.ParserCreate("utf-8")
+    parser = expat.ParserCreate("utf-8", "")
     try:
         parser.Parse((content or "").encode("utf-8"), True)
     except expat.ExpatError:

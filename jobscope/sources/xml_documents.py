@@ -7,10 +7,17 @@ unrolled to a depth, with a sentinel level that marks trees deeper than the
 schema so they can be parsed again, deeper.  The loaders of XML mapper
 tables flatten each tree into a list of nodes carrying their position path
 (``ord``) and ``depth``.
+
+``from_xml`` does not read document type declarations, so files that have one
+are first written out without it, with its entities and default attributes in place.
 """
 
 from __future__ import annotations
 
+from xml.parsers import expat
+from xml.sax.saxutils import escape, quoteattr
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -33,6 +40,36 @@ FLAT_TREE_NODE = T.StructType(
 FLAT_TREE_NODES = T.ArrayType(FLAT_TREE_NODE)
 
 
+def without_doctype(content: str) -> str:
+    """The same document with its own entities replaced and its default attributes written out.
+
+    The parser stops at entities that multiply to more than a hundred times the file.
+    """
+    out: list[str] = []
+    parser = expat.ParserCreate("utf-8")
+    parser.buffer_text = True
+    parser.StartElementHandler = lambda name, attrs: out.append(f"<{name}{''.join(f' {k}={_quoted(v)}' for k, v in attrs.items())}>")
+    parser.EndElementHandler = lambda name: out.append(f"</{name}>")
+    parser.CharacterDataHandler = lambda text: out.append(escape(text, {"\r": "&#13;"}))
+    parser.Parse(content.encode("utf-8"), True)
+    return "".join(out)
+
+
+def _quoted(value: str) -> str:
+    return quoteattr(value, {"\n": "&#10;", "\r": "&#13;", "\t": "&#9;"})
+
+
+@F.pandas_udf(T.StringType())
+def _without_doctype(content: pd.Series) -> pd.Series:
+    return content.map(without_doctype, na_action="ignore")
+
+
+def _plain(content: str) -> Column:
+    """The text to parse; only files with a document type declaration are sent to Python."""
+    text = F.col(content)
+    return F.coalesce(_without_doctype(F.when(F.contains(text, F.lit("<!DOCTYPE")), text)), text)
+
+
 def _empty_flat() -> Column:
     return F.array().cast(FLAT_TREE_NODES)
 
@@ -108,20 +145,21 @@ def parse_job_documents(files: DataFrame, content: str = "content", depth: int =
     schema.  ``files`` must hold well-formed job files (see
     ``landings.reject_reason``).
     """
-    parsed = F.from_xml(F.col(content), job_document_type(depth), XML_OPTIONS)
+    parsed = F.from_xml(_plain(content), job_document_type(depth), XML_OPTIONS)
     return files.withColumn("doc", parsed).withColumn("tree_overflow", tree_overflow(F.col("doc"), depth))
 
 
 def parse_context_documents(files: DataFrame, content: str = "content") -> DataFrame:
     """Add ``environments``: every ContextType element, the root or nested under it, in document order."""
-    doc = F.from_xml(F.col(content), CONTEXT_DOCUMENT, XML_OPTIONS)
-    root_is_context = F.col(content).rlike(r"(?s)^\s*(<\?.*?\?>\s*)?(<!--.*?-->\s*)*<talendfile:ContextType[\s/>]")
+    files = files.withColumn("_text", _plain(content))
+    doc = F.from_xml(F.col("_text"), CONTEXT_DOCUMENT, XML_OPTIONS)
+    root_is_context = F.col("_text").rlike(r"(?s)^\s*(?:<\?.*?\?>\s*|<!--.*?-->\s*)*+<talendfile:ContextType[\s/>]")
     root_env = F.struct(doc["_xmi:id"].alias("_xmi:id"), doc["_name"].alias("_name"),
                         doc["_confirmationNeeded"].alias("_confirmationNeeded"),
                         doc["contextParameter"].alias("contextParameter"))
     nested = F.coalesce(doc["talendfile:ContextType"], F.array().cast(T.ArrayType(root_env_type())))
     envs = F.when(root_is_context, F.concat(F.array(root_env), nested)).otherwise(nested)
-    return files.withColumn("environments", envs)
+    return files.withColumn("environments", envs).drop("_text")
 
 
 def root_env_type() -> T.StructType:
@@ -130,11 +168,11 @@ def root_env_type() -> T.StructType:
 
 def parse_property_documents(files: DataFrame, content: str = "content") -> DataFrame:
     """Add ``properties``: the TalendProperties:Property elements of each file, in order."""
-    doc = F.from_xml(F.col(content), PROPERTY_DOCUMENT, XML_OPTIONS)
+    doc = F.from_xml(_plain(content), PROPERTY_DOCUMENT, XML_OPTIONS)
     return files.withColumn("properties", doc["TalendProperties:Property"])
 
 
 def parse_screenshot_documents(files: DataFrame, content: str = "content") -> DataFrame:
     """Add ``images``: the talendfile:ScreenshotsMap elements (key, value) of each file, in order."""
-    doc = F.from_xml(F.col(content), SCREENSHOT_DOCUMENT, XML_OPTIONS)
+    doc = F.from_xml(_plain(content), SCREENSHOT_DOCUMENT, XML_OPTIONS)
     return files.withColumn("images", doc["talendfile:ScreenshotsMap"])

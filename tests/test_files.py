@@ -47,7 +47,10 @@ def landing(spark, files):
         ("<a/><b/>", False),
         ("<a><b/></a><c", False),
         ("<a><b></a>", False),
-        ("<x:a/>", True),
+        ("<x:a/>", False),
+        ('<x:a xmlns:x="t" x:b="1" xml:lang="fr"/>', True),
+        ('<!DOCTYPE a [<!ENTITY e "v">]><a b="&e;">&e;</a>', True),
+        ("<a>&e;</a>", False),
         ("", False),
     ],
 )
@@ -69,6 +72,24 @@ def test_damaged_newest_version_falls_back_and_byte_order_marks_are_accepted(spa
     assert [r.version for r in s.jobs.collect()] == ["0.2"]
 
 
+def test_entities_of_a_file_are_replaced(spark):
+    # Made-up job and context files that declare their own entities and a default attribute.
+    job = """<?xml version="1.0"?><!DOCTYPE t:P [<!ENTITY table "a &lt; b"><!ENTITY all "x &table;"><!ATTLIST node componentName CDATA "tRow">]>
+<t:P xmlns:t="t"><node><elementParameter field="TEXT" name="UNIQUE_NAME" value="tRow_1"/>
+<elementParameter field="MEMO" name="QUERY" value="&quot;&all;&quot;&#10;\u00e9"/></node></t:P>"""
+    context = """<!-- one --><?two three?><!-- four --><!DOCTYPE x [<!ENTITY v "dev">]>
+<talendfile:ContextType xmlns:talendfile="t" name="&v;"><contextParameter name="db" value="&v;_db"/></talendfile:ContextType>"""
+    tables = {
+        "job_items": landing(spark, [("workspace/S/process/L/S.load_0.1.item", job, 1)]),
+        "context_items": landing(spark, [("workspace/S/context/L/db_0.1.item", context, 1)]),
+    }
+    s = Snapshot(spark, "", tables=tables)
+    node = s.jobs.first().doc.node[0]
+    assert (node._componentName, [p._value for p in node.elementParameter]) == ("tRow", ["tRow_1", '"x a < b"\n\u00e9'])
+    environment = s.contexts.first().environments[0]
+    assert (environment._name, [p._value for p in environment.contextParameter]) == ("dev", ["dev_db"])
+
+
 def test_csv_cells_of_a_large_export(spark):
     n = 100_000
     text = 'name,"va""lue",note\r\n' + "".join(f'"k{i}","a, ""b""\n{i}",\n' for i in range(n)) + "\nlast"
