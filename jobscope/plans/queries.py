@@ -17,11 +17,13 @@ from jobscope.functions.versions import LEXICAL, context_identity, job_identity
 from jobscope.operators import artifacts as A
 from jobscope.operators import lineage as L
 from jobscope.operators import raw_tables as R
+from jobscope.operators.capacity import server_limits, server_load
 from jobscope.operators.column_flow import column_flow, data_links, renamed_columns
 from jobscope.operators.graph import change_impact as _change_impact
 from jobscope.operators.graph import job_call_edges as _job_call_edges
 from jobscope.operators.graph import job_call_levels as _job_call_levels
 from jobscope.operators.history import neighbouring_versions, run_outcomes, version_changes
+from jobscope.operators.job_report import job_report
 from jobscope.operators.raw_tables import RAW_TABLES, finalize
 from jobscope.operators.resolution import resolve_parameters
 from jobscope.operators.tables import TableStore, delete_by_keys, keep_last
@@ -31,6 +33,7 @@ from jobscope.plans.raw_stage import load_raw_tables, run_summary
 from jobscope.session import work_dir
 from jobscope.sources.exports import export_csv, read_csv_export
 from jobscope.streaming.captures import latest_versions_from_state, rejected_from_state, track_paths
+from jobscope.streaming.failures import track_failures
 from jobscope.plans.snapshot import Snapshot, last_load_date as _last_load_date, snapshot
 from jobscope.sources import landings
 from jobscope.sources.csv_cells import csv_cells
@@ -512,6 +515,26 @@ def run_outcomes_by_change(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_outcomes(s.table("task_executions"), s.table("job_changes"))
 
 
+def server_capacity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How busy each job server was on each day, and how long it ran more jobs at once than its limit."""
+    return server_load(_snap(spark, data_dir).table("task_executions"), server_limits(config_csv_cells(spark, data_dir)))
+
+
+def stream_failing_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which jobs are failing, how often in a row and since when, kept current by streaming the executions."""
+    return track_failures(spark, data_dir, work_dir(spark, "stream-failures"))
+
+
+def job_audit_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per job: listed, documented, size, unused mapper columns, runs and usage."""
+    s = _snap(spark, data_dir)
+    unused = unused_columns(spark, data_dir).select("project", "job").unionAll(xml_unused_columns(spark, data_dir).select("project", "job"))
+    return job_report(
+        s.latest_job_versions(), s.table("job_catalog"), job_docs(spark, data_dir), active_components(spark, data_dir), unused,
+        s.table("task_executions"), child_job_calls(spark, data_dir),
+    )
+
+
 def analysis_stage_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Aggregation specifications and lineage of all mappers, written in one commit; one audit row per component."""
     store = TableStore(spark, work_dir(spark, "analysis"))

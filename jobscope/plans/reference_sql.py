@@ -98,3 +98,18 @@ SELECT path, kind,
        captures, last_captured_ts, length
 FROM named
 """
+
+#: Failures of each job since its latest success.
+FAILING_JOBS_SQL = """
+WITH runs AS (
+  SELECT DISTINCT execution_id, project, job, started_ts, exit_code FROM task_executions WHERE exit_code IS NOT NULL
+), counted AS (
+  SELECT *, sum(CASE WHEN exit_code = 0 THEN 1 ELSE 0 END) OVER later AS successes_from_here,
+         row_number() OVER later AS from_last
+  FROM runs WINDOW later AS (PARTITION BY project, job ORDER BY started_ts DESC, execution_id DESC)
+)
+SELECT project, job, count(*) FILTER (successes_from_here = 0) AS failures,
+       min(started_ts) FILTER (successes_from_here = 0) AS failing_since,
+       CAST(max(exit_code) FILTER (from_last = 1) AS INTEGER) AS last_exit_code
+FROM counted GROUP BY project, job
+"""

@@ -17,6 +17,7 @@ CASES = {
     "job_file_identity": S.JOB_FILE_IDENTITY_SQL,
     "context_file_identity": S.CONTEXT_FILE_IDENTITY_SQL,
     "artifact_inventory": S.ARTIFACT_INVENTORY_SQL,
+    "stream_failing_jobs": S.FAILING_JOBS_SQL,
 }
 
 
