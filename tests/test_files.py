@@ -8,7 +8,7 @@ from jobscope.plans.snapshot import Snapshot
 from jobscope.schemas import LANDING
 from jobscope.sources.csv_cells import csv_cells
 from jobscope.sources.files import scan_artifacts
-from jobscope.sources.landings import classify, is_well_formed, latest_captures
+from jobscope.sources.landings import classify, is_well_formed, latest_captures, latest_status, with_content
 
 
 def test_scan_artifacts_finds_nested_files(spark, tmp_path):
@@ -101,3 +101,25 @@ def test_csv_cells_of_a_large_export(spark):
         (n + 1, "name"): "last", (n + 1, 'va"lue'): None, (n + 1, "note"): None,
         (1, "a"): "1", (1, "b,c"): None,
     }
+
+
+def test_contents_are_those_of_the_latest_capture_once(spark):
+    # Made-up captures for the test: a later version, copies of one capture, a byte order mark, a broken file.
+    files = [
+        ("w/P/process/x/P.a_0.1.item", "<a/>", 1), ("w/P/process/x/P.a_0.1.item", "<a><b/></a>", 2),
+        ("w/P/process/x/P.b_0.1.item", "<b/>", 1), ("w/P/process/x/P.b_0.1.item", "<b/>", 1), ("w/P/process/x/P.b_0.1.item", "<b/>", 1),
+        ("w/P/process/x/P.c_0.1.item", "\ufeff<c/>", 1), ("w/P/process/x/P.d_0.1.item", "<d>", 1), ("w/P/process/x/P.e_0.1.item", "", 1),
+    ]
+    captures = landing(spark, files)
+    status = latest_status(captures, "job")
+    found = {r.name: (r.captures, r.copies, r.reason) for r in status.collect()}
+    assert found == {"a": (2, 1, None), "b": (3, 3, None), "c": (1, 1, None), "d": (1, 1, "malformed"), "e": (1, 1, "empty")}
+    good = status.filter("reason is null").select("name", "path", "last_captured_ts", "copies")
+    assert sorted((r.name, r.content) for r in with_content(good, captures).collect()) == [("a", "<a><b/></a>"), ("b", "<b/>"), ("c", "<c/>")]
+
+
+def test_judging_files_never_sorts_or_moves_their_content(spark, capsys):
+    captures = landing(spark, [("w/P/process/x/P.a_0.1.item", "<a/>", 1)])
+    Snapshot(spark, "", tables={"job_items": captures}).file_status("job_items").explain()
+    steps = [line for line in capsys.readouterr().out.splitlines() if any(s in line for s in ("Aggregate", "Sort", "Exchange"))]
+    assert steps and not [line for line in steps if "content#" in line]
