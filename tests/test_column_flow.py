@@ -1,5 +1,6 @@
 """Columns followed through made-up jobs, and searches of made-up call graphs."""
 
+from jobscope.operators import lineage
 from jobscope.operators.column_flow import column_flow, data_links, renamed_columns
 from jobscope.operators.graph import change_impact
 
@@ -49,3 +50,9 @@ def test_callers_at_any_depth_and_in_cycles(spark):
     got = {tuple(r)[1:] for r in change_impact(changed, edges, runs).collect()}
     want = {("j10", f"j{i}", 10 - i, False) for i in range(1, 10)} | {("j10", "j0", 6, True)}
     assert got == want | {("a", "c", 1, False), ("a", "b", 2, False)}
+
+
+def test_a_text_names_each_column_once_however_often_it_cites_it():
+    text = "row1.id + row1.id2 + xrow1.id"
+    assert lineage._read_names(text, ["row1"], [[2]]) == [("row1", "id", True)]
+    assert lineage._read_names("xrow1.id", ["row1"], [[2]]) == [("row1", "id", False)]
