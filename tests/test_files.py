@@ -123,3 +123,17 @@ def test_judging_files_never_sorts_or_moves_their_content(spark, capsys):
     Snapshot(spark, "", tables={"job_items": captures}).file_status("job_items").explain()
     steps = [line for line in capsys.readouterr().out.splitlines() if any(s in line for s in ("Aggregate", "Sort", "Exchange"))]
     assert steps and not [line for line in steps if "content#" in line]
+
+
+def test_contents_are_looked_up_without_sorting_them(spark, capsys):
+    captures = landing(spark, [("w/P/process/x/P.a_0.1.item", "<a/>", 1)])
+    good = latest_status(captures, "job").select("name", "path", "last_captured_ts", "copies")
+    broadcast = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for more files than can be broadcast
+    try:
+        Snapshot(spark, "", tables={"job_items": captures})._with_content(good.select("name", "path"), "job_items").explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+    plan = capsys.readouterr().out
+    joins = [line for line in plan.splitlines() if "Join [" in line and "last_captured_ts" in line]
+    assert joins and all("ShuffledHashJoin" in line for line in joins)
