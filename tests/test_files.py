@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from jobscope.plans.snapshot import Snapshot
 from jobscope.schemas import LANDING
@@ -137,3 +138,10 @@ def test_contents_are_looked_up_without_sorting_them(spark, capsys):
     plan = capsys.readouterr().out
     joins = [line for line in plan.splitlines() if "Join [" in line and "last_captured_ts" in line]
     assert joins and all("ShuffledHashJoin" in line for line in joins)
+
+
+def test_files_of_a_folder_are_read_in_many_tasks(spark, tmp_path):
+    for i in range(40):  # made-up files: their list is short, their contents need not be
+        (tmp_path / f"S.load{i}_0.1.item").write_text("<a/>", encoding="utf-8")
+    tasks = scan_artifacts(spark, str(tmp_path), ".item").select(F.spark_partition_id()).distinct().count()
+    assert tasks > 4
