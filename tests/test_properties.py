@@ -80,3 +80,14 @@ def test_results_do_not_depend_on_partitioning(spark, small):
 
     assert params(a) == params(b)
     assert cells(a) == cells(b)
+
+
+def test_mapper_tables_from_mappers_alone(spark, data_root):
+    """Documents reduced to their mappers give the rows, and their order, that whole documents give."""
+    s = Snapshot(spark, landing_dir(data_root, "sf0.001"))
+    flat, xml = (R.map_inputs, R.map_outputs, R.map_variables), (R.xml_map_inputs, R.xml_map_outputs, R.xml_map_variables)
+    for kind, builders in ((R.FLAT_MAPPER, flat), (R.XML_MAPPER, xml)):
+        assert s.mappers(kind).is_cached
+        for build in builders:
+            whole, reduced = (build(jobs, s.run_ts).orderBy("project", "job", "_order").drop("_order") for jobs in (s.jobs, s.mappers(kind)))
+            assert list(map(tuple, reduced.collect())) == list(map(tuple, whole.collect())) != [], build.__name__
